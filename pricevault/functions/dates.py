@@ -21,4 +21,4 @@ def parse_day(text: Column, style: str) -> Column:
     rejects impossible days such as 31/02/2025.
     """
     pattern, fmt = FORMATS[style]
-    return F.when(text.rlike(pattern), F.try_to_date(text, F.lit(fmt)))
+    return F.when(text.rlike(pattern), F.try_to_date(text, fmt))

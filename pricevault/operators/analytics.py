@@ -130,3 +130,47 @@ def latest_with_ties(rows: DataFrame, key: str, date_col: str = "date") -> DataF
     """All rows whose date equals the newest date of their ``key``."""
     newest = rows.groupBy(key).agg(F.max(date_col).alias("_newest"))
     return rows.join(newest, key).filter(F.col(date_col) == F.col("_newest")).drop("_newest")
+
+
+def corr_matrix(prices: DataFrame) -> DataFrame:
+    """Pearson correlation of daily mean price levels for every ordered pair of currencies.
+
+    Over the complete dates only, diagonal included; NULL when there are fewer than two dates
+    or either series is constant there. Fewer than two currencies give no rows.
+
+    The k x k matrix comes from MLlib's distributed ``Correlation`` over one centred vector
+    per date, so no row is emitted per pair and date. The code list (k, a few hundred at
+    most) is read to the driver to fix the vector positions.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    spark = prices.sparkSession
+    schema = "code_a string, code_b string, corr double"
+    dates = complete_dates(prices)
+    cells = (currency_cells(prices).filter(F.col("cell").isNotNull())
+             .join(dates, "date", "left_semi"))
+    stats = cells.groupBy("entity_code").agg(
+        F.avg("cell").alias("mu"), (F.min("cell") < F.max("cell")).alias("varies"),
+        F.count("*").alias("n"))
+    info = {r.entity_code: (r.varies and r.n >= 2) for r in stats.collect()}
+    codes = sorted(info, key=lambda c: c.encode("utf-8"))
+    if len(codes) < 2:
+        return spark.createDataFrame([], schema)
+    centred = cells.join(F.broadcast(stats.select("entity_code", "mu")), "entity_code").select(
+        "date", "entity_code", (F.col("cell") - F.col("mu")).alias("x"))
+    wide = centred.groupBy("date").pivot("entity_code", codes).agg(F.first("x"))
+    cols = [f"c{i}" for i in range(len(codes))]
+    wide = wide.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(codes, cols)])
+    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(wide).select("features")
+    rows = vectors.limit(2).count()
+    matrix = Correlation.corr(vectors, "features").head()[0].toArray() if rows >= 2 else None
+    out = []
+    for i, a in enumerate(codes):
+        for j, b in enumerate(codes):
+            value = None
+            if matrix is not None and info[a] and info[b]:
+                v = float(matrix[i][j])
+                value = None if v != v else max(-1.0, min(1.0, v))
+            out.append((a, b, value))
+    return spark.createDataFrame(out, schema)
