@@ -15,13 +15,12 @@ FACT_COLUMNS = ("date_hkey", "entity_type", "entity_code", "source",
                 "value", "nominal", "buy", "sell", "load_date")
 FACT_KEY = ("date_hkey", "entity_type", "entity_code", "source")
 
-_NULL_DEC = F.lit(None).cast(DECIMAL)
-
-
 def fact_shape(df: DataFrame, entity_type: str, entity_code: Column, source: Column,
-               value: Column, nominal: Column = _NULL_DEC, buy: Column = _NULL_DEC,
-               sell: Column = _NULL_DEC, load_date: Column | None = None) -> DataFrame:
-    """Fits rows to the nine fact columns with literal tags and typed NULLs."""
+               value: Column, nominal: Column | None = None, buy: Column | None = None,
+               sell: Column | None = None, load_date: Column | None = None) -> DataFrame:
+    """Fits rows to the nine fact columns with literal tags and typed NULLs (measures left
+    as ``None`` become NULLs)."""
+    nominal, buy, sell = (F.lit(None) if c is None else c for c in (nominal, buy, sell))
     return df.select(
         F.col("date_hkey"),
         F.lit(entity_type).alias("entity_type"),

@@ -9,27 +9,28 @@ from pricevault.feeds import BRENT_EIA, BRENT_MOEX, BRENT_SOURCE, CURRENCIES, ME
 from pricevault.functions import DECIMAL, hash_key, lenient_decimal, lenient_int, parse_day
 from pricevault.sources.lake import record_fields
 
-_feed = F.col("feed")
-
 
 def _case(values: dict[str, Column], default: Column | None = None) -> Column:
     expr = None
     for feed, value in values.items():
-        expr = F.when(_feed == feed, value) if expr is None else expr.when(_feed == feed, value)
+        expr = F.when(F.col("feed") == feed, value) if expr is None else expr.when(F.col("feed") == feed, value)
     return expr if default is None else expr.otherwise(default)
 
 
-def effective_date_text(r: Column = F.col("r")) -> Column:
+def effective_date_text(r: Column | None = None) -> Column:
     """Spot Brent date text: the first non-empty of record period, envelope actual, date, target.
 
     The choice is made before parsing, so a bad non-empty period is not replaced.
+    ``r`` is the record struct, column ``r`` by default.
     """
+    r = F.col("r") if r is None else r
     return F.coalesce(*[F.nullif(c, F.lit("")) for c in
                         (r["period"], F.col("actual"), F.col("date"), F.col("target"))])
 
 
-def date_text(r: Column = F.col("r")) -> Column:
+def date_text(r: Column | None = None) -> Column:
     """The text each feed dates its records with."""
+    r = F.col("r") if r is None else r
     return _case({BRENT_EIA: effective_date_text(r)}, r["date"])
 
 
@@ -43,8 +44,9 @@ def observation_date(text: Column) -> Column:
     })
 
 
-def main_measure(r: Column = F.col("r")) -> Column:
+def main_measure(r: Column | None = None) -> Column:
     """Each feed's price: value, sell, spot value or settle price, as a lenient decimal."""
+    r = F.col("r") if r is None else r
     return _case({
         CURRENCIES: lenient_decimal(r["value"]),
         METALS: lenient_decimal(r["sell"]),
@@ -80,8 +82,8 @@ def validate_records(records: DataFrame) -> DataFrame:
     }, F.lit(None).cast(DECIMAL))
     reason = (
         F.when(F.col("obs_date").isNull(), F.lit("bad_date"))
-        .when((_feed == CURRENCIES) & (F.coalesce(r["char_code"], F.lit("")) == ""), F.lit("empty_code"))
-        .when((_feed == METALS) & metal_code.isNull(), F.lit("bad_code"))
+        .when((F.col("feed") == CURRENCIES) & (F.coalesce(r["char_code"], F.lit("")) == ""), F.lit("empty_code"))
+        .when((F.col("feed") == METALS) & metal_code.isNull(), F.lit("bad_code"))
     )
     extra = [c for c in ("landed_at", "site") if c in records.columns]
     return (

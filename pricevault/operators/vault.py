@@ -62,7 +62,7 @@ def _feed(keyed: DataFrame, *feeds: str) -> DataFrame:
 
 def hub_currency(keyed: DataFrame, load_ts: dt.datetime) -> DataFrame:
     return (
-        _feed(keyed, CURRENCIES).groupBy(F.col("entity_key").alias("char_code")).agg()
+        _feed(keyed, CURRENCIES).select(F.col("entity_key").alias("char_code")).distinct()
         .select(hash_key(F.lit("CURR"), F.col("char_code")).alias("currency_hkey"), "char_code",
                 load_date_column(load_ts).alias("load_date"),
                 F.lit(RECORD_SOURCE[CURRENCIES]).alias("record_source"))
@@ -71,7 +71,7 @@ def hub_currency(keyed: DataFrame, load_ts: dt.datetime) -> DataFrame:
 
 def hub_metal(keyed: DataFrame, load_ts: dt.datetime) -> DataFrame:
     return (
-        _feed(keyed, METALS).groupBy(F.col("entity_key").cast("int").alias("metal_code")).agg()
+        _feed(keyed, METALS).select(F.col("entity_key").cast("int").alias("metal_code")).distinct()
         .select(hash_key(F.lit("METAL"), F.col("metal_code")).alias("metal_hkey"), "metal_code",
                 load_date_column(load_ts).alias("load_date"),
                 F.lit(RECORD_SOURCE[METALS]).alias("record_source"))
@@ -85,7 +85,7 @@ def hub_brent(routed: DataFrame, load_ts: dt.datetime) -> DataFrame:
     rsrc = F.when(F.col("feed") == BRENT_EIA, F.lit(RECORD_SOURCE[BRENT_EIA])).otherwise(
         F.lit(RECORD_SOURCE[BRENT_MOEX]))
     return (
-        routed.filter(F.col("feed").isin(*BRENT_FEEDS)).groupBy("feed").agg()
+        routed.filter(F.col("feed").isin(*BRENT_FEEDS)).select("feed").distinct()
         .select(hash_key(F.lit("BRENT"), source).alias("brent_hkey"), source.alias("source"),
                 load_date_column(load_ts).alias("load_date"), rsrc.alias("record_source"))
     )
