@@ -102,6 +102,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] | st
     return rows.groupBy(*key).agg(win.alias("_w")).select(*key, *[F.col("_w")[c].alias(c) for c in others])
 
 
+def _absent(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``rows`` whose key ``stored`` lacks; NULL key parts match NULL (null-safe)."""
+    stored = stored.select(*[F.col(k).alias(f"_s_{k}") for k in key])
+    cond = [rows[k].eqNullSafe(stored[f"_s_{k}"]) for k in key]
+    return rows.join(stored, cond, "left_anti")
+
+
 def upsert(batch: DataFrame, path: str, key: Sequence[str], order: Sequence[str] | str) -> DataFrame:
     """Insert-or-overwrite by ``key``: the row with the highest ``order`` wins.
 
@@ -125,7 +132,7 @@ def insert_if_absent(batch: DataFrame, path: str, key: Sequence[str], order: Seq
     first = first_per_key(batch, key, order).select(*batch.columns)
     if exists(spark, path):
         current = spark.read.parquet(path)
-        first = first.join(current.select(*key), list(key), "left_anti")
+        first = _absent(first, current, key)
         # Materialise the new keys before appending, since the anti join reads the target.
         first = first.checkpoint(eager=True)
     first.write.mode("append").parquet(path)
@@ -141,7 +148,7 @@ def append_new_keys(rows: DataFrame, path: str, key: Sequence[str]) -> int:
     """
     spark = rows.sparkSession
     if exists(spark, path):
-        rows = rows.join(spark.read.parquet(path).select(*key), list(key), "left_anti").checkpoint(eager=True)
+        rows = _absent(rows, spark.read.parquet(path), key).checkpoint(eager=True)
     n = rows.count()
     if n or not exists(spark, path):
         rows.write.mode("append").parquet(path)
