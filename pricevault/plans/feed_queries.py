@@ -99,6 +99,33 @@ def stage_futures_quotes(spark, root, out=None):
 
 # ---- staging sinks -------------------------------------------------------------------
 
+# Reference SQL of the staging sinks over the staging tables registered under their names:
+# what each keyed table holds after the load, written as plain window queries.
+STAGED_RATES_AS_TEXT_SQL = """
+SELECT CAST(seq AS VARCHAR) AS seq, date, char_code, nominal, value
+FROM rate_staging
+"""
+
+LAST_STAGED_RATE_SQL = """
+SELECT date, char_code, nominal, value
+FROM rate_staging
+QUALIFY row_number() OVER (PARTITION BY date, char_code ORDER BY seq DESC) = 1
+"""
+
+LAST_STAGED_METAL_SQL = """
+SELECT date, metal_code, buy, sell, seq
+FROM metal_staging
+QUALIFY row_number() OVER (PARTITION BY date, metal_code ORDER BY seq DESC) = 1
+"""
+
+FIRST_STAGED_RATE_SQL = """
+SELECT date, upper(char_code) AS code, nominal, value, seq
+FROM rate_staging
+WHERE char_code IS NOT NULL AND char_code <> 'None'
+QUALIFY row_number() OVER (PARTITION BY date, upper(char_code) ORDER BY seq) = 1
+"""
+
+
 def sink_staging_append(spark, root, out=None):
     """Appends ``rate_staging`` as text to a new staging table and reads it back."""
     out = out or fresh_location(spark, "staging_append")
