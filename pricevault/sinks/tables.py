@@ -3,8 +3,7 @@
 A versioned table is a folder of ``v=<n>`` sub-folders. A new version is written whole into
 the next number; Spark writes ``_SUCCESS`` only after every task's files are committed, so
 readers take the highest version that has it. A failed or running write is never seen and
-the previous version stays readable; old versions are removed once a newer one is
-published.
+the previous version stays readable. Old versions are kept.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEEP_VERSIONS = 2
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -58,17 +55,13 @@ def read_versioned(spark: SparkSession, path: str, schema: str | None = None) ->
 def write_versioned(df: DataFrame, path: str) -> int:
     """Writes ``df`` as the next version and publishes it; returns its number.
 
-    Older published versions beyond ``KEEP_VERSIONS`` are deleted; they are folders this
-    function wrote under ``path``.
+    The version is published by the ``_SUCCESS`` marker of its write, so readers switch to
+    it all at once. Older versions are kept; removing them is the table owner's choice.
     """
     spark = df.sparkSession
     versions = _versions(spark, path)
     nxt = (versions[-1][0] + 1) if versions else 0
     df.write.mode("errorifexists").parquet(f"{path}/v={nxt}")
-    fs, _, jvm = _fs(spark, path)
-    published = [v for v, ok in _versions(spark, path) if ok]
-    for old in published[:-KEEP_VERSIONS]:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(f"{path}/v={old}"), True)
     return nxt
 
 
