@@ -56,7 +56,7 @@ def load_vault(spark: SparkSession, data: str, root: str | None = None,
     run's ``skipped_files`` (``.json`` files that are not JSON) and ``rejected_records``.
     """
     root = root or fresh_location(spark, "warehouse")
-    lay = LakeLayers(read_table(spark, data, "lake_files"), load_ts=load_ts or _now())
+    lay = LakeLayers(read_table(spark, data, "lake_files"), load_ts=load_ts or _now()).pin()
     load_vault_tables(lay, root)
     skipped = lay.scanned.filter(~F.col("parsed")).count()
     rejected = lay.rejected.count()

@@ -38,6 +38,21 @@ class LakeLayers:
         self.prefixes = tuple(prefixes)
         self.leading_fill = leading_fill
 
+    def pin(self) -> "LakeLayers":
+        """Materialises the validated records and the document listing (without bodies).
+
+        Jobs that write several tables call this first: the eleven vault writes and the
+        run's counts then read two checkpoints instead of parsing every lake body once per
+        table. Checkpoints go to ``spark.checkpoint.dir``, a shared folder, so the lineage
+        is cut and a lost executor does not force a re-parse.
+        """
+        checked = self.checked.checkpoint(eager=True)
+        listing = self.scanned.drop("body").checkpoint(eager=True)
+        for name in ("routed", "records", "valid", "rejected", "keyed", "vault", "dimensions", "fact", "prices"):
+            self.__dict__.pop(name, None)
+        self.__dict__.update(checked=checked, scanned=listing)
+        return self
+
     @cached_property
     def scanned(self) -> DataFrame:
         return lake.scan_lake(self.lake_files)

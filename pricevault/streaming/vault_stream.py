@@ -25,7 +25,7 @@ _STATS = "stream_stats"
 def _load_batch(root: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lay = LakeLayers(batch, order=ARRIVAL_ORDER)
+        lay = LakeLayers(batch, order=ARRIVAL_ORDER).pin()
         load_vault_tables(lay, root)
         stats = spark.createDataFrame(
             [(batch_id, lay.scanned.filter(~F.col("parsed")).count(), lay.rejected.count())],
