@@ -16,7 +16,8 @@ DEFAULT_INSTRUMENT = ("currency", "USD")
 
 
 def _prices(spark, root):
-    return layers(spark, root).prices
+    """The dated prices, checkpointed: every analysis reads them several times."""
+    return layers(spark, root, pinned=True).prices.checkpoint(eager=True)
 
 
 def filter_instrument(spark, root, entity_type=DEFAULT_INSTRUMENT[0], entity_code=DEFAULT_INSTRUMENT[1]):
@@ -66,7 +67,7 @@ def agg_corr_matrix(spark, root):
 
 
 def agg_instrument_list(spark, root):
-    dims = layers(spark, root).dimensions
+    dims = layers(spark, root, pinned=True).dimensions
     return an.instrument_list(dims["dim_currency"], dims["dim_brent"])
 
 

@@ -112,7 +112,7 @@ def check_integrity(spark: SparkSession, data: str, root: str | None = None) ->
 def sink_full_refresh(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
     """Replaces the whole fact with a fresh build as one new version and reads it back."""
     root = root or fresh_location(spark, "warehouse")
-    lay = LakeLayers(read_table(spark, data, "lake_files"))
+    lay = LakeLayers(read_table(spark, data, "lake_files")).pin()
     version = tables.write_versioned(lay.fact, f"{root}/mart/fact_market")
     return spark.read.parquet(f"{root}/mart/fact_market/v={version}")
 
@@ -120,7 +120,7 @@ def sink_full_refresh(spark: SparkSession, data: str, root: str | None = None) -
 def sink_forecast_export(spark: SparkSession, data: str, out: str | None = None, h: int = 14) -> DataFrame:
     """Writes the linear forecasts of every target as CSV with a header and reads it back."""
     out = out or fresh_location(spark, "forecast_export")
-    lay = LakeLayers(read_table(spark, data, "lake_files"))
+    lay = LakeLayers(read_table(spark, data, "lake_files")).pin()
     fcst = fc.linear_forecast(fc.training_set(lay.prices), h)
     (fcst.select("series", F.date_format("date", "yyyy-MM-dd").alias("date"),
                  F.format_string("%.10f", "forecast").alias("forecast"))

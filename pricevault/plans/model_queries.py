@@ -17,9 +17,14 @@ from pricevault.sources.lake import record_fields
 from pricevault.sources.tables import read_table
 
 
-def layers(spark: SparkSession, root: str, **kwargs) -> LakeLayers:
-    """The lazily built model over ``<root>/lake_files.parquet``."""
-    return LakeLayers(read_table(spark, root, "lake_files"), **kwargs)
+def layers(spark: SparkSession, root: str, pinned: bool = False, **kwargs) -> LakeLayers:
+    """The lazily built model over ``<root>/lake_files.parquet``.
+
+    ``pinned`` checkpoints the validated records first (``LakeLayers.pin``): queries that
+    combine several vault tables then parse the lake once instead of once per table.
+    """
+    lay = LakeLayers(read_table(spark, root, "lake_files"), **kwargs)
+    return lay.pin() if pinned else lay
 
 
 # ---- lake documents and records -------------------------------------------------------
@@ -98,12 +103,12 @@ sat_brent_moex_price = _vault_table("sat_brent_moex_price")
 # ---- mart ----------------------------------------------------------------------------
 
 def join_currency_fact(spark, root):
-    v = layers(spark, root).vault
+    v = layers(spark, root, pinned=True).vault
     return mart.currency_fact(v["sat_currency_rate"], v["hub_currency"], v["hub_date"])
 
 
 def join_metal_fact(spark, root):
-    v = layers(spark, root).vault
+    v = layers(spark, root, pinned=True).vault
     return mart.metal_fact(v["sat_metal_price"], v["hub_metal"], v["hub_date"])
 
 
@@ -112,7 +117,7 @@ def col_metal_names(spark, root):
 
 
 def _brent_obs(spark, root):
-    v = layers(spark, root).vault
+    v = layers(spark, root, pinned=True).vault
     return v, mart.brent_observations(v["sat_brent_eia_price"], v["sat_brent_moex_price"])
 
 
@@ -152,25 +157,25 @@ def join_known_dates(spark, root):
 
 
 def mart_brent_fact(spark, root):
-    lay = layers(spark, root)
+    lay = layers(spark, root, pinned=True)
     v = lay.vault
     return mart.brent_fact(v["sat_brent_eia_price"], v["sat_brent_moex_price"], v["hub_date"], lay.load_ts)
 
 
 def union_market_fact(spark, root):
-    return layers(spark, root).fact
+    return layers(spark, root, pinned=True).fact
 
 
 def project_fact_shape(spark, root):
-    return layers(spark, root).fact.select(*mart.FACT_COLUMNS)
+    return layers(spark, root, pinned=True).fact.select(*mart.FACT_COLUMNS)
 
 
 def project_unified_price(spark, root):
-    return layers(spark, root).fact.select(*mart.FACT_KEY, mart.unified_price().alias("price"))
+    return layers(spark, root, pinned=True).fact.select(*mart.FACT_KEY, mart.unified_price().alias("price"))
 
 
 def join_fact_dates(spark, root):
-    return layers(spark, root).prices
+    return layers(spark, root, pinned=True).prices
 
 
 def mart_dimensions_rows(dims: dict[str, DataFrame]) -> DataFrame:
