@@ -179,7 +179,8 @@ def _span(batch: DataFrame) -> tuple[dt.date, dt.date]:
 
 
 def _batches(spark, root, site=None):
-    return bf.batches(bf.batch_records(*_responses(spark, root), site=site))
+    """The chosen response batches, checkpointed: the as-of match reads them twice."""
+    return bf.batches(bf.batch_records(*_responses(spark, root), site=site)).checkpoint(eager=True)
 
 
 def _lookback(spark, root, first=None, last=None, max_back=bf.MAX_BACK):
@@ -258,7 +259,7 @@ def backfill_lake(spark: SparkSession, root: str, out: str | None = None, site:
     if site is not None:
         sites = sites.filter(F.col("site") == site)
     missing = bf.missing_days(landed, first, last, retry_empty, sites=sites).withColumnRenamed("day", "target")
-    batch = bf.batches(bf.batch_records(*_responses(spark, root), site=site))
+    batch = _batches(spark, root, site)
     env = bf.pack_envelope(bf.asof_lookback(missing, batch, max_back)).checkpoint(eager=True)
     docs = env.select("site", F.concat(F.lit("historical/"), "feed", F.lit("/"), "target",
                                        F.lit(".json")).alias("lake_key"), "body")
