@@ -71,14 +71,18 @@ def complete_dates(prices: DataFrame) -> DataFrame:
 def pivot_long(prices: DataFrame) -> DataFrame:
     """Wide currency table in long form: every (date, code) of the currency rows.
 
-    The code list is one aggregated row (the distinct currency codes, a few hundred at
-    most), attached to each distinct date and exploded; cells come from a left join with
-    the daily means.
+    The distinct currency codes (the dimension of the table, tens of codes) are read to the
+    driver and attached to each distinct date as a literal array, so the grid needs no
+    join; cells come from a left join with the daily means on ``(date, entity_code)``.
     """
     cur = prices.filter(F.col("entity_type") == "currency")
-    codes = cur.agg(F.array_sort(F.collect_set("entity_code")).alias("codes"))
-    grid = (cur.select("date").distinct().join(F.broadcast(codes), how="cross")
-            .select("date", F.explode("codes").alias("entity_code")))
+    codes = sorted((r[0] for r in cur.select("entity_code").distinct().collect() if r[0] is not None),
+                   key=lambda c: c.encode("utf-8"))
+    spark = prices.sparkSession
+    if not codes:
+        return spark.createDataFrame([], "date date, entity_code string, cell double")
+    grid = cur.select("date").distinct().select(
+        "date", F.explode(F.array(*[F.lit(c) for c in codes])).alias("entity_code"))
     return grid.join(currency_cells(prices), ["date", "entity_code"], "left")
 
 

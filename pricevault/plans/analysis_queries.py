@@ -6,6 +6,8 @@ vault and mart layers and returns a lazily planned DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from pricevault.operators import analytics as an
@@ -29,9 +31,10 @@ def filter_date_window(spark, root, as_of=None, a=14, b=1):
     prices = _prices(spark, root)
     if as_of is not None:
         return an.filter_date_window(prices, as_of, a, b)
-    newest = prices.agg(F.date_add(F.max("date"), 1).alias("_as_of"))
-    return (an.filter_date_window(prices.join(F.broadcast(newest), how="cross"), F.col("_as_of"), a, b)
-            .drop("_as_of"))
+    newest = prices.agg(F.max("date")).first()[0]
+    if newest is None:
+        return prices
+    return an.filter_date_window(prices, newest + dt.timedelta(days=1), a, b)
 
 
 def filter_complete_dates(spark, root):
