@@ -2,6 +2,8 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from pricevault.plans import jobs
 from pricevault.plans.layers import LakeLayers
 
@@ -85,3 +87,20 @@ def test_load_vault_rerun_adds_nothing(spark, out_dir):
     assert first == again
     assert first["hub_currency"] == 2 and first["sat_brent_moex_price"] == 1
     assert first["skipped_files"] == 1 and first["rejected_records"] == 3
+
+
+def test_integrity_counts_seeded_violations(spark):
+    from pricevault.operators import integrity
+    lay = LakeLayers(_lake(spark), load_ts=LOADED)
+    vault = dict(lay.vault)
+    mart_tables = {**lay.dimensions, "fact_market": lay.fact}
+    clean = {(r.table_name, r.rule): r.violations for r in integrity.check(vault, mart_tables).collect()}
+    assert set(clean.values()) == {0}
+    # Seed one repeated hub row and one satellite row whose currency is not in the hub.
+    vault["hub_currency"] = vault["hub_currency"].unionByName(vault["hub_currency"].limit(1))
+    orphan = vault["sat_currency_rate"].limit(1).withColumn("currency_hkey", F.lit("0" * 32))
+    vault["sat_currency_rate"] = vault["sat_currency_rate"].unionByName(orphan)
+    got = {(r.table_name, r.rule): r.violations for r in integrity.check(vault, mart_tables).collect()}
+    assert got[("hub_currency", "duplicate_key")] == 1
+    assert got[("sat_currency_rate", "orphan_currency_hkey")] == 1
+    assert sum(got.values()) == 2
