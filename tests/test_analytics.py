@@ -74,3 +74,29 @@ def test_linear_forecast_matches_least_squares(spark):
     assert [r.date for r in got] == [D(2025, 1, 7), D(2025, 1, 8), D(2025, 1, 9)]
     for k, r in enumerate(got):
         assert math.isclose(r.forecast, intercept + slope * (len(ys) + k), rel_tol=1e-9)
+
+
+def _series(spark, name, ys):
+    return spark.createDataFrame(
+        [(name, D(2025, 1, 1) + dt.timedelta(days=i), i, float(y)) for i, y in enumerate(ys)],
+        "series string, date date, t int, price double")
+
+
+def test_forest_expected_weights_latest_bootstrap_row(spark):
+    got = fc.forest_expected(_series(spark, "Brent", [100, 102, 104, 106]), 3).collect()
+    assert len(got) == 3
+    assert all(math.isclose(r.forecast, 105.234375, rel_tol=1e-12) for r in got)
+
+
+def test_forest_forecast_laws(spark):
+    ys = [50, 52, 51, 55, 54, 58, 57, 60, 59, 62, 61, 64]
+    train = _series(spark, "USD/RUB", ys)
+    got = fc.forest_forecast(train, ["USD/RUB"], 5, seed=7).collect()
+    again = fc.forest_forecast(train, ["USD/RUB"], 5, seed=7).collect()
+    expected = fc.forest_expected(train, 5).first().forecast
+    values = {r.forecast for r in got}
+    assert len(got) == 5 and len(values) == 1
+    value = values.pop()
+    assert min(ys) <= value <= max(ys)
+    assert abs(value - expected) <= 0.02 * abs(expected)
+    assert sorted(got) == sorted(again)
