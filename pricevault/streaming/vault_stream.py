@@ -35,15 +35,18 @@ def _load_batch(root: str):
 
 
 def start(spark: SparkSession, landing: str, root: str, checkpoint: str,
-          available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Starts the stream from ``landing`` into the vault under ``root``.
 
     With ``available_now`` it processes what has landed and stops; otherwise it keeps
-    running. One landing file per trigger keeps micro-batches in arrival order.
+    running. Within a micro-batch, rows count in ``landed_at`` order, and a batch's keys
+    never replace those of an earlier batch, so batching files together keeps arrival
+    precedence; ``max_files_per_trigger`` only bounds the size of a micro-batch.
     """
-    stream = (spark.readStream.schema(LAKE_FILE_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
+    reader = spark.readStream.schema(LAKE_FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing)
     writer = stream.writeStream.foreachBatch(_load_batch(root)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
