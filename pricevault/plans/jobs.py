@@ -8,6 +8,7 @@ Tables are Parquet folders under a root location: ``<root>/vault/<table>`` (inse
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,19 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def load_vault_tables(layers: LakeLayers, root: str) -> dict[str, int]:
-    """Appends every vault table's new keys under ``<root>/vault``, hubs first, then links, then
-    satellites. Returns the rows each table gained."""
+def load_vault_tables(layers: LakeLayers, root: str, parallel: int = 4) -> dict[str, int]:
+    """Appends every vault table's new keys under ``<root>/vault``: hubs first, then links,
+    then satellites. Returns the rows each table gained.
+
+    The tables of one group do not depend on each other, so their jobs are submitted
+    together (up to ``parallel`` at once) and the scheduler runs their tasks side by side.
+    """
     added = {}
-    for name in vault.VAULT_TABLES:
-        added[name] = tables.append_new_keys(layers.vault[name], f"{root}/vault/{name}", vault.VAULT_KEYS[name])
+    for group in (vault.HUBS, vault.LINKS, vault.SATELLITES):
+        def load(name):
+            return name, tables.append_new_keys(layers.vault[name], f"{root}/vault/{name}", vault.VAULT_KEYS[name])
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            added.update(pool.map(load, group))
     return added
 
 

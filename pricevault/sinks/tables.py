@@ -140,9 +140,11 @@ def append_new_keys(rows: DataFrame, path: str, key: Sequence[str]) -> int:
     nothing. Returns the number of rows added.
     """
     spark = rows.sparkSession
-    if exists(spark, path):
-        rows = _absent(rows, spark.read.parquet(path), key).checkpoint(eager=True)
+    if not exists(spark, path):
+        rows.write.mode("append").parquet(path)
+        return spark.read.parquet(path).count()
+    rows = _absent(rows, spark.read.parquet(path), key).checkpoint(eager=True)
     n = rows.count()
-    if n or not exists(spark, path):
+    if n:
         rows.write.mode("append").parquet(path)
     return n
