@@ -227,6 +227,26 @@ def _lake_range(lake: DataFrame) -> tuple[dt.date, dt.date]:
     return row[0], row[1]
 
 
+# Reference SQL of join_missing_days with its default range (the span of the landed
+# historical days), over lake_files registered under its name.
+MISSING_DAYS_SQL = r"""
+WITH hist AS (
+    SELECT regexp_extract(path, '^lake/([^/]+)/historical/(currencies|metals|brent_eia|brent_moex)/(\d{4}-\d{2}-\d{2})\.json$', 1) AS site,
+           regexp_extract(path, '^lake/([^/]+)/historical/(currencies|metals|brent_eia|brent_moex)/(\d{4}-\d{2}-\d{2})\.json$', 2) AS feed,
+           CAST(try_strptime(regexp_extract(path, '^lake/([^/]+)/historical/(currencies|metals|brent_eia|brent_moex)/(\d{4}-\d{2}-\d{2})\.json$', 3), '%Y-%m-%d') AS DATE) AS day
+    FROM lake_files
+),
+present AS (SELECT site, feed, day FROM hist WHERE day IS NOT NULL),
+bounds AS (SELECT min(day) AS lo, max(day) AS hi FROM present),
+sites AS (SELECT DISTINCT split_part(path, '/', 2) AS site FROM lake_files),
+feeds AS (SELECT unnest(['currencies', 'metals', 'brent_eia', 'brent_moex']) AS feed),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds)
+SELECT s.site, f.feed, d.day
+FROM sites s, feeds f, days d
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.site = s.site AND p.feed = f.feed AND p.day = d.day)
+"""
+
+
 def join_missing_days(spark, root, first=None, last=None, retry_empty=False):
     """Missing historical documents of ``[first, last]`` (default: the lake's historical span)."""
     lake = read_table(spark, root, "lake_files")

@@ -1,4 +1,4 @@
-"""The staging sinks compared with their reference SQL run by DuckDB over the same tables."""
+"""Staging sinks and missing lake days compared with their reference SQL run by DuckDB."""
 
 import os
 
@@ -12,12 +12,13 @@ CASES = [
     (fq.upsert_staged_rates, fq.LAST_STAGED_RATE_SQL),
     (fq.sink_upsert, fq.LAST_STAGED_METAL_SQL),
     (fq.sink_insert_if_absent, fq.FIRST_STAGED_RATE_SQL),
+    (fq.join_missing_days, fq.MISSING_DAYS_SQL),
 ]
 
 
 def _duck(folder, sql):
     con = duckdb.connect()
-    for table in ("rate_staging", "metal_staging"):
+    for table in ("rate_staging", "metal_staging", "lake_files"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con.execute(sql).fetchall()
 
