@@ -86,12 +86,6 @@ def pivot_long(prices: DataFrame) -> DataFrame:
     return grid.join(currency_cells(prices), ["date", "entity_code"], "left")
 
 
-def pivot_wide(prices: DataFrame, codes: list[str]) -> DataFrame:
-    """A row per date and a column per code in ``codes``, holding the daily mean."""
-    cur = prices.filter(F.col("entity_type") == "currency")
-    return cur.groupBy("date").pivot("entity_code", codes).agg(mean_price())
-
-
 def metal_labels(prices: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
     """Metal price rows with the caller's display label; unknown codes get NULL."""
     return (prices.filter(F.col("entity_type") == "metal")
@@ -130,17 +124,52 @@ def time_index(daily: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return daily.withColumn("t", (F.row_number().over(w) - 1).cast("int"))
 
 
-def latest_with_ties(rows: DataFrame, key: str, date_col: str = "date") -> DataFrame:
-    """All rows whose date equals the newest date of their ``key``."""
-    newest = rows.groupBy(key).agg(F.max(date_col).alias("_newest"))
-    return rows.join(newest, key).filter(F.col(date_col) == F.col("_newest")).drop("_newest")
+def _instrument_days(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("entity_type", "entity_code", "date").agg(mean_price().alias("price"))
+
+
+def price_returns(prices: DataFrame) -> DataFrame:
+    """Log return of each instrument's daily mean price against its previous priced date.
+
+    Days without a positive price are left out first, so filler zeros give no return.
+    """
+    days = Window.partitionBy("entity_type", "entity_code").orderBy("date")
+    return (_instrument_days(prices).filter("price > 0")
+            .withColumn("prev_date", F.lag("date").over(days))
+            .withColumn("log_return", F.log(F.col("price") / F.lag("price").over(days)))
+            .filter("prev_date IS NOT NULL")
+            .select("entity_type", "entity_code", "date", "prev_date", "log_return"))
+
+
+def rolling_means(prices: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Each instrument's daily mean price and its means over the last calendar days, as ``mean_<days>``."""
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    days = Window.partitionBy("entity_type", "entity_code").orderBy(day)
+    return _instrument_days(prices).select("entity_type", "entity_code", "date", "price", *[
+        F.avg("price").over(days.rangeBetween(1 - n, 0)).alias(f"mean_{n}") for n in spans])
+
+
+def cross_rates(fact: DataFrame, base: str | None = None, quote: str | None = "USD") -> DataFrame:
+    """``(date, base_code, quote_code, cross_rate)`` on dates both currencies have a unit rate.
+
+    ``fact`` has its date as ``date_value``. A unit rate is value over nominal, both positive;
+    a NULL ``base`` or ``quote`` stands for every code. Pairs are joined by date, so their
+    number is bounded by the currencies of a day.
+    """
+    unit = (fact.filter((F.col("entity_type") == "currency") & (F.col("value") > 0) & (F.col("nominal") > 0))
+            .select(F.col("date_value").alias("date"), F.col("entity_code").alias("code"),
+                    (F.col("value").cast("double") / F.col("nominal").cast("double")).alias("rate")))
+    of = lambda code, side: (unit if code is None else unit.filter(F.col("code") == code)).select(
+        "date", F.col("code").alias(f"{side}_code"), F.col("rate").alias(f"{side}_rate"))
+    return of(base, "base").join(of(quote, "quote"), "date").select(
+        "date", "base_code", "quote_code", (F.col("base_rate") / F.col("quote_rate")).alias("cross_rate"))
 
 
 def corr_matrix(prices: DataFrame) -> DataFrame:
     """Pearson correlation of daily mean price levels for every ordered pair of currencies.
 
     Over the complete dates only, diagonal included; NULL when there are fewer than two dates
-    or either series is constant there. Fewer than two currencies give no rows.
+    or either series is constant there. Without complete dates every pair is NULL. Fewer than two currencies give no rows.
 
     The k x k matrix comes from MLlib's distributed ``Correlation`` over one centred vector
     per date, so no row is emitted per pair and date. The code list (k, a few hundred at
@@ -157,7 +186,9 @@ def corr_matrix(prices: DataFrame) -> DataFrame:
     stats = cells.groupBy("entity_code").agg(
         F.avg("cell").alias("mu"), (F.min("cell") < F.max("cell")).alias("varies"),
         F.count("*").alias("n"))
-    info = {r.entity_code: (r.varies and r.n >= 2) for r in stats.collect()}
+    priced = currency_cells(prices).filter(F.col("cell").isNotNull()).select("entity_code").distinct()
+    info = {r.entity_code: bool(r.varies and r.n >= 2)
+            for r in priced.join(stats, "entity_code", "left").select("entity_code", "varies", "n").collect()}
     codes = sorted(info, key=lambda c: c.encode("utf-8"))
     if len(codes) < 2:
         return spark.createDataFrame([], schema)
@@ -167,8 +198,7 @@ def corr_matrix(prices: DataFrame) -> DataFrame:
     cols = [f"c{i}" for i in range(len(codes))]
     wide = wide.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(codes, cols)])
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(wide).select("features")
-    rows = vectors.limit(2).count()
-    matrix = Correlation.corr(vectors, "features").head()[0].toArray() if rows >= 2 else None
+    matrix = Correlation.corr(vectors, "features").head()[0].toArray() if any(info.values()) else None
     out = []
     for i, a in enumerate(codes):
         for j, b in enumerate(codes):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +101,28 @@ def validate_records(records: DataFrame) -> DataFrame:
     )
 
 
+def entity_key() -> Column:
+    """The business key of a record's ``code``: char codes upper-cased, Brent sources lower-cased."""
+    return _case({
+        CURRENCIES: F.upper("code"),
+        METALS: F.col("code"),
+    }, F.lower("code"))
+
+
+def first_records(checked: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first valid record, in ``order``, of each feed, business key and date, with ``n_records``.
+
+    Rejected records are counted in one row for each feed and ``reason``. Every vault table keeps
+    first rows, so all of them can be built from this small result. It is aggregated before
+    the shuffle.
+    """
+    valid = F.col("reason").isNull()
+    first = F.min_by(F.struct(*order, "m1", "m2"), F.struct(*order)).alias("first")
+    return (checked.groupBy("feed", "reason", F.when(valid, entity_key()).alias("code"), F.when(valid, F.col("obs_date")).alias("obs_date"))
+            .agg(first, F.count("*").alias("n_records"))
+            .select("feed", "reason", "code", "obs_date", "n_records", "first.*"))
+
+
 def key_records(valid: DataFrame) -> DataFrame:
     """Valid records with business keys normalised and hashed.
 
@@ -106,14 +130,10 @@ def key_records(valid: DataFrame) -> DataFrame:
     Brent source (no trimming); ``entity_hkey`` and ``date_hkey`` are the vault hash keys
     and ``record_source`` the feed's loader tag.
     """
-    entity_key = _case({
-        CURRENCIES: F.upper("code"),
-        METALS: F.col("code"),
-    }, F.lower("code"))
     tag = _case({CURRENCIES: F.lit("CURR"), METALS: F.lit("METAL")}, F.lit("BRENT"))
     source = _case({feed: F.lit(src) for feed, src in RECORD_SOURCE.items()})
     return (
-        valid.withColumn("entity_key", entity_key)
+        valid.withColumn("entity_key", entity_key())
         .withColumn("entity_hkey", hash_key(tag, F.col("entity_key")))
         .withColumn("date_hkey", hash_key(F.lit("DATE"), F.date_format("obs_date", "yyyy-MM-dd")))
         .withColumn("record_source", source)

@@ -1,7 +1,8 @@
 """Named analysis and forecast queries over the prices of the whole lake.
 
-Each takes ``(spark, root)``, builds ``prices`` from ``<root>/lake_files.parquet`` through the
-vault and mart layers and returns a lazily planned DataFrame.
+Each takes ``(spark, root)``. The prices come from the mart published under ``root``, if there
+is one, and never touch the lake then. Otherwise they are built from ``<root>/lake_files.parquet``
+through the vault and mart layers, which runs Spark jobs while the query is being planned.
 """
 
 from __future__ import annotations
@@ -12,13 +13,19 @@ from pyspark.sql import functions as F
 
 from pricevault.operators import analytics as an
 from pricevault.operators import forecast as fc
+from pricevault.plans.jobs import read_mart
+from pricevault.plans.layers import MartLayers
 from pricevault.plans.model_queries import layers
+from pricevault.sinks.tables import current_version
 
 DEFAULT_INSTRUMENT = ("currency", "USD")
 
 
 def _prices(spark, root):
-    """The dated prices, checkpointed: every analysis reads them several times."""
+    """The dated prices: of the published mart, else built and checkpointed, as analyses read them several times."""
+    if current_version(spark, f"{root}/mart/fact_market") is not None:
+        mart = read_mart(spark, root)
+        return MartLayers(mart["fact_market"], mart["dim_date"]).prices
     return layers(spark, root, pinned=True).prices.checkpoint(eager=True)
 
 
@@ -116,3 +123,16 @@ def forecast_forest(spark, root, series=("USD/RUB",), h=14, seed=42):
 def union_actual_forecast(spark, root, h=14):
     train = fc.training_set(_prices(spark, root))
     return fc.actual_and_forecast(train, fc.linear_forecast(train, h))
+
+
+def agg_price_returns(spark, root):
+    return an.price_returns(_prices(spark, root))
+
+
+def agg_rolling_mean(spark, root):
+    return an.rolling_means(_prices(spark, root))
+
+
+def join_currency_cross_rate(spark, root, base=None, quote="USD"):
+    lay = layers(spark, root, pinned=True)
+    return an.cross_rates(lay.fact.join(lay.dimensions["dim_date"], "date_hkey"), base, quote)

@@ -8,6 +8,7 @@ folder under the session's shared work root (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,19 @@ from pricevault.sources.tables import read_table
 RESPONSE_TABLES = ("rate_responses", "metal_responses", "futures_responses", "spot_responses")
 
 
-def _responses(spark, root):
-    return [read_table(spark, root, t) for t in RESPONSE_TABLES]
+def _responses(spark, root, first=None, last=None):
+    """The four response tables; with bounds, only responses for days of ``[first, last]``, before any is parsed."""
+    days = {"rate_responses": ("request_date", "request_date"), "metal_responses": ("date_from", "date_to")}
+    found = []
+    for table in RESPONSE_TABLES:
+        rows = read_table(spark, root, table)
+        starts, ends = days.get(table, ("start_date", "start_date"))
+        if first is not None:
+            rows = rows.filter(F.col(ends) >= F.lit(first))
+        if last is not None:
+            rows = rows.filter(F.col(starts) <= F.lit(last))
+        found.append(rows)
+    return found
 
 
 # ---- parsing -------------------------------------------------------------------------
@@ -178,17 +190,22 @@ def _span(batch: DataFrame) -> tuple[dt.date, dt.date]:
     return row[0], row[1]
 
 
-def _batches(spark, root, site=None):
-    """The chosen response batches, checkpointed: the as-of match reads them twice."""
-    return bf.batches(bf.batch_records(*_responses(spark, root), site=site)).checkpoint(eager=True)
+def _batches(spark, root, site=None, first=None, last=None, max_back=bf.MAX_BACK):
+    """The chosen response batches that days of ``[first, last]`` can look back to.
+
+    They are checkpointed, as the as-of match reads them twice.
+    """
+    since = None if first is None else first - dt.timedelta(days=max_back)
+    return bf.batches(bf.batch_records(*_responses(spark, root, since, last), site=site)).checkpoint(eager=True)
 
 
 def _lookback(spark, root, first=None, last=None, max_back=bf.MAX_BACK):
-    batch = _batches(spark, root)
+    batch = _batches(spark, root, None, first, last, max_back)
     if first is None or last is None:
         lo, hi = _span(batch)
         first, last = first or lo, last or hi
-    sites = batch.select("site").distinct()
+    # Every site that asked has targets, also one whose requests all failed.
+    sites = functools.reduce(DataFrame.union, [r.select("site") for r in _responses(spark, root)]).distinct()
     return bf.asof_lookback(bf.targets_between(sites, first, last), batch, max_back)
 
 
@@ -279,7 +296,7 @@ def backfill_lake(spark: SparkSession, root: str, out: str | None = None, site:
     if site is not None:
         sites = sites.filter(F.col("site") == site)
     missing = bf.missing_days(landed, first, last, retry_empty, sites=sites).withColumnRenamed("day", "target")
-    batch = _batches(spark, root, site)
+    batch = _batches(spark, root, site, first, last, max_back)
     env = bf.pack_envelope(bf.asof_lookback(missing, batch, max_back)).checkpoint(eager=True)
     docs = env.select("site", F.concat(F.lit("historical/"), "feed", F.lit("/"), "target",
                                        F.lit(".json")).alias("lake_key"), "body")

@@ -66,9 +66,7 @@ def load_vault(spark: SparkSession, data: str, root: str | None = None,
     root = root or fresh_location(spark, "warehouse")
     lay = LakeLayers(read_table(spark, data, "lake_files"), load_ts=load_ts or _now()).pin()
     load_vault_tables(lay, root)
-    skipped = lay.scanned.filter(~F.col("parsed")).count()
-    rejected = lay.rejected.count()
-    return vault_counts(spark, root, {"skipped_files": skipped, "rejected_records": rejected})
+    return vault_counts(spark, root, {"skipped_files": lay.skipped_files(), "rejected_records": lay.rejected_records()})
 
 
 def publish_mart(vault_tables: dict[str, DataFrame], root: str, build_ts: dt.datetime | None = None) -> DataFrame:
@@ -95,13 +93,30 @@ def read_mart(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def build_mart(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
-    """Loads the vault from ``<data>/lake_files`` (when ``root`` holds none) and publishes the mart."""
+    """Loads what ``<data>/lake_files`` adds to the vault at ``root`` and publishes the mart from it."""
     root = root or fresh_location(spark, "warehouse")
-    if not tables.exists(spark, f"{root}/vault/hub_date"):
-        load_vault(spark, data, root)
+    load_vault(spark, data, root)
     return publish_mart(read_vault(spark, root), root)
 
 
+def src_table_scan(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
+    """Every row of the mart's five stored tables, after a build, in one shape.
+
+    ``row_key`` is a dimension's hash key or the fact's key parts joined by ``|``.
+    """
+    root = root or fresh_location(spark, "warehouse")
+    build_mart(spark, data, root)
+    stored = read_mart(spark, root)
+    measures = ("value", "nominal", "buy", "sell")
+    rows = stored["fact_market"].select(F.lit("fact_market_prices").alias("table_name"), F.concat_ws("|", *mart.FACT_KEY).alias("row_key"),
+                                        F.lit(None).cast("string").alias("business_key"), *measures)
+    for dim, _, hkey, key in mart.DIMENSIONS:
+        rows = rows.unionByName(stored[dim].select(
+            F.lit(dim).alias("table_name"), F.col(hkey).alias("row_key"), F.col(key).cast("string").alias("business_key"),
+            *[F.lit(None).cast("decimal(28,10)").alias(m) for m in measures]))
+    return rows
+
+
 def mart_dimensions(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
     """The dimensions after a build, stacked as ``(dim, hkey, business_key)`` text rows."""
     from pricevault.plans.model_queries import mart_dimensions_rows

@@ -39,20 +39,30 @@ class LakeLayers:
         self.leading_fill = leading_fill
 
     def pin(self) -> "LakeLayers":
-        """Materialises the validated records and the document listing (without bodies).
+        """Materialises the first record per feed, business key and date, and counts of documents.
 
-        Jobs that write several tables call this first: the eleven vault writes and the
-        run's counts then read two checkpoints instead of parsing every lake body once per
-        table. Checkpoints go to ``spark.checkpoint.dir``, a shared folder, so the lineage
-        is cut and a lost executor does not force a re-parse.
+        Queries that combine several vault tables call this first: all of them, and the run's
+        counts, then come from two small checkpoints. No copy of the lake is made, and a lost
+        executor does not force a re-parse.
         """
-        checked = self.checked.checkpoint(eager=True)
-        listing = self.scanned.drop("body").checkpoint(eager=True)
-        for name in ("routed", "records", "valid", "rejected", "keyed", "vault", "dimensions", "fact", "prices"):
+        firsts = records.first_records(self.checked, self.order).checkpoint(eager=True)
+        feed = lake.feed_of_key(self.prefixes)
+        documents = (self.scanned.withColumn("feed", F.when(F.col("parsed"), feed)).groupBy("parsed", "feed")
+                     .agg(F.count("*").alias("n_documents")).checkpoint(eager=True))
+        for name in ("vault", "dimensions", "fact", "prices"):
             self.__dict__.pop(name, None)
-        self.__dict__.update(checked=checked, scanned=listing)
+        self.__dict__.update(firsts=firsts, documents=documents, keyed=records.key_records(firsts.filter("reason IS NULL")),
+                             routed=documents.filter("feed IS NOT NULL"))
         return self
 
+    def skipped_files(self) -> int:
+        """How many ``.json`` files of the pinned lake are not JSON."""
+        return self.documents.filter(~F.col("parsed")).agg(F.sum("n_documents")).first()[0] or 0
+
+    def rejected_records(self) -> int:
+        """How many records of the pinned lake were rejected."""
+        return self.firsts.filter("reason IS NOT NULL").agg(F.sum("n_records")).first()[0] or 0
+
     @cached_property
     def scanned(self) -> DataFrame:
         return lake.scan_lake(self.lake_files)

@@ -1,13 +1,16 @@
-"""The lake as a folder of JSON documents, one per site and lake key.
+"""The lake as folders of JSON documents, one per site and lake key.
 
-Documents are written with Spark's text writer partitioned by ``site`` and ``lake_key``, one
-file per partition, in dynamic partition-overwrite mode: a write replaces exactly the
-documents it carries and leaves every other one as it was. Reading the folder back gives
-rows shaped like landed lake files: ``path, landed_at, body``.
+The document ``historical/<feed>/<day>.json`` of a site lies under
+``<root>/historical/<feed>/site=<site>/name=<day>.json/``, and other keys likewise under their own
+folder. Spark's text writer makes one file for each document, in dynamic partition-overwrite
+mode: a write replaces exactly the documents it carries and leaves every other one as it was.
+Reading the lake back gives rows shaped like landed lake files: ``path, landed_at, body``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +19,19 @@ def write_documents(docs: DataFrame, root: str) -> None:
     """Writes ``(site, lake_key, body)`` rows as UTF-8 documents under ``root``.
 
     ``body`` must be one line of JSON (``to_json`` output is). A later write of the same
-    ``(site, lake_key)`` replaces the earlier document.
+    ``(site, lake_key)`` replaces the earlier document. Keys lie in few folders, one or two
+    for each feed, and each folder is written in one job.
     """
-    (docs.select("site", "lake_key", "body")
-     .repartition("site", "lake_key")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("site", "lake_key")
-     .text(root))
+    rows = docs.select("site", F.regexp_extract("lake_key", "^(.*)/", 1).alias("folder"),
+                       F.regexp_extract("lake_key", "([^/]*)$", 1).alias("name"), "body").persist()
+    for folder in sorted(r[0] for r in rows.select("folder").distinct().collect()):
+        (rows.filter(F.col("folder") == folder).select("site", "name", "body")
+         .repartition("site", "name")
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("site", "name")
+         .text(f"{root}/{folder}"))
+    rows.unpersist()
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -33,10 +41,11 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     jroot = jvm.org.apache.hadoop.fs.Path(root)
     if not jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jroot):
         return spark.createDataFrame([], schema)
-    raw = (spark.read.schema("value string, site string, lake_key string")
-           .option("wholetext", "true").text(root))
+    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+    place = "/" + re.escape(jroot.getName()) + "/(.*)/site=([^/]*)/name=([^/]*)/[^/]*$"
+    part = lambda i: F.regexp_extract("_metadata.file_path", place, i)
     return raw.select(
-        F.concat(F.lit("lake/"), F.col("site"), F.lit("/"), F.col("lake_key")).alias("path"),
+        F.concat_ws("/", F.lit("lake"), part(2), part(1), part(3)).alias("path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.regexp_replace("value", r"\n$", "").alias("body"),
     )

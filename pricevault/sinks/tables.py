@@ -21,8 +21,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data files; the temporary files of a write that never ended are none."""
     fs, jpath, _ = _fs(spark, path)
-    return fs.exists(jpath)
+    return fs.exists(jpath) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(jpath))
 
 
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:

@@ -25,9 +25,14 @@ RECORD_FIELDS = (
 RECORD_SCHEMA = "struct<" + ",".join(f"`{f}`:string" for f in RECORD_FIELDS) + ">"
 
 
-def _is_json_container(body: Column) -> Column:
-    parsed = F.try_parse_json(body)
-    return parsed.isNotNull() & body.rlike(r"^\s*[\[{]")
+def is_json_document(body: Column) -> Column:
+    """Whether a text is exactly one JSON object or array, of any size.
+
+    As the first of two elements of an array it parses back as one element only if it is one
+    whole value.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>")
+    return F.coalesce((F.size(items) == 2) & body.rlike(r"^\s*[\[{]"), F.lit(False))
 
 
 def scan_lake(lake_files: DataFrame) -> DataFrame:
@@ -43,24 +48,29 @@ def scan_lake(lake_files: DataFrame) -> DataFrame:
         .withColumn("site", F.split_part("path", F.lit("/"), F.lit(2)))
         .withColumn("lake_key", F.regexp_extract("path", r"^lake/[^/]*/(.*)$", 1))
         .withColumn("feed", F.nullif(F.regexp_extract("lake_key", feed_re, 1), F.lit("")))
-        .withColumn("parsed", F.coalesce(_is_json_container(F.col("body")), F.lit(False)))
+        .withColumn("parsed", is_json_document(F.col("body")))
     )
 
 
+def feed_of_key(prefixes: Iterable[str] = HISTORICAL_PREFIXES) -> Column:
+    """The feed named by the prefix that ``lake_key`` starts with, else NULL."""
+    feed = None
+    for prefix in prefixes:
+        name = prefix.rstrip("/").split("/")[-1]
+        cond = F.col("lake_key").startswith(prefix)
+        feed = F.when(cond, F.lit(name)) if feed is None else feed.when(cond, F.lit(name))
+    return feed
+
+
 def route_feeds(scanned: DataFrame, prefixes: Iterable[str] = HISTORICAL_PREFIXES) -> DataFrame:
     """Parsed documents under one of ``prefixes``, tagged with the feed that loads them.
 
     The feed is the folder name after ``historical/``; matching is exact and case-sensitive.
     Daily snapshots outside ``historical/`` are not loaded unless their prefix is passed.
     """
-    feed = None
-    for prefix in prefixes:
-        name = prefix.rstrip("/").split("/")[-1]
-        cond = F.col("lake_key").startswith(prefix)
-        feed = F.when(cond, F.lit(name)) if feed is None else feed.when(cond, F.lit(name))
     return (
         scanned.filter("parsed")
-        .withColumn("feed", feed)
+        .withColumn("feed", feed_of_key(prefixes))
         .filter(F.col("feed").isNotNull())
     )
 

@@ -28,7 +28,7 @@ def _load_batch(root: str):
         lay = LakeLayers(batch, order=ARRIVAL_ORDER).pin()
         load_vault_tables(lay, root)
         stats = spark.createDataFrame(
-            [(batch_id, lay.scanned.filter(~F.col("parsed")).count(), lay.rejected.count())],
+            [(batch_id, lay.skipped_files(), lay.rejected_records())],
             "batch_id bigint, skipped_files bigint, rejected_records bigint")
         stats.write.mode("append").parquet(f"{root}/{_STATS}")
     return load

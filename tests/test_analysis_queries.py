@@ -71,7 +71,7 @@ def test_complete_dates_and_correlation(spark, folder, prices):
     if len(codes) < 2:
         assert got == {}
         return
-    wide = cur[cur.date.isin(complete)].groupby(["date", "entity_code"])["price"].mean().unstack()
+    wide = cur[cur.date.isin(complete)].groupby(["date", "entity_code"])["price"].mean().unstack().reindex(columns=sorted(codes))
     assert set(got) == {(a, b) for a in codes for b in codes}
     for (a, b), value in got.items():
         x, y = wide[a], wide[b]
