@@ -65,7 +65,8 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     both = np.concatenate((word, pair))
     both = (both ^ (both >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
     bits = (BUCKETS - 1).bit_length()
-    found = np.unique(np.tile(text, 2) << bits | (both >> np.uint64(64 - bits)).astype(np.int64))
+    found = np.sort(np.tile(text, 2) << bits | (both >> np.uint64(64 - bits)).astype(np.int64))
+    found = found[np.concatenate(([True], found[1:] != found[:-1]))[:len(found)]]
     return found & (BUCKETS - 1), np.searchsorted(found, np.arange(len(offsets)) << bits)
 
 
