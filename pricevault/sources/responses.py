@@ -17,6 +17,15 @@ from pricevault.functions import comma_decimal, lenient_decimal, lenient_int, pa
 
 XML_CHARSET = "windows-1251"
 
+_DECLARED = r"""^[^>]*encoding\s*=\s*["']([^"']*)"""
+
+
+def xml_text(payload: Column) -> Column:
+    """The text of an XML payload in the encoding its prolog declares, UTF-8 or else windows-1251."""
+    declared = F.lower(F.regexp_extract(F.decode(F.substring(payload, 1, 200), "ISO-8859-1"), _DECLARED, 1))
+    return F.when(declared.isin("utf-8", "utf8"), F.decode(payload, "UTF-8")).otherwise(F.decode(payload, XML_CHARSET))
+
+
 _VALUTE = "Valute array<struct<CharCode:string,Nominal:string,Value:string>>, _Date string"
 _RECORD = "Record array<struct<_Date:string,_Code:string,Buy:string,Sell:string>>"
 _HISTORY = "struct<history:struct<columns:array<string>,data:array<array<string>>>>"
@@ -41,7 +50,7 @@ def _ok(responses: DataFrame) -> DataFrame:
 
 def _xml_text(responses: DataFrame) -> Column:
     enable_charsets(responses.sparkSession)
-    return F.decode(F.col("payload"), XML_CHARSET)
+    return xml_text(F.col("payload"))
 
 
 def currency_elements(responses: DataFrame) -> DataFrame:

@@ -75,3 +75,11 @@ def test_spot_json_points(spark):
         "http_status int, payload string")
     got = [(r.period_date, r.value, r.value_num) for r in resp.spot_points(df).orderBy("pos").collect()]
     assert got == [(D(2025, 1, 6), "76.3", Decimal("76.3")), (D(2025, 1, 7), "NA", None)]
+
+
+def test_xml_is_read_in_the_encoding_it_declares(spark):
+    # payloads made up for this test
+    text = '<?xml version="1.0" encoding="{}"?><ValCurs Date="01.02.2025"><Valute><CharCode>Ю</CharCode><Nominal>1</Nominal><Value>2,5</Value></Valute></ValCurs>'
+    payloads = [text.format("windows-1251").encode("cp1251"), text.format("UTF-8").encode("utf-8"), text.format("utf-8").replace('"utf-8"', "'utf-8'").encode("utf-8")]
+    rows = spark.createDataFrame([(bytearray(p),) for p in payloads], "payload binary")
+    assert [r[0].split("CharCode>")[1][0] for r in rows.select(resp.xml_text(rows.payload)).collect()] == ["Ю"] * 3
