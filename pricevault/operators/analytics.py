@@ -141,12 +141,26 @@ def price_returns(prices: DataFrame) -> DataFrame:
             .select("entity_type", "entity_code", "date", "prev_date", "log_return"))
 
 
+def _last_days(n: int) -> Window:
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    return Window.partitionBy("entity_type", "entity_code").orderBy(day).rangeBetween(1 - n, 0)
+
+
+def price_volatility(prices: DataFrame, days: int = 30) -> DataFrame:
+    """Sample standard deviation of each instrument's log returns over the last calendar days.
+
+    ``n_returns`` is how many returns the window holds; one alone has no deviation.
+    """
+    window = _last_days(days)
+    return price_returns(prices).select(
+        "entity_type", "entity_code", "date", F.count("log_return").over(window).alias("n_returns"),
+        F.stddev_samp("log_return").over(window).alias("volatility"))
+
+
 def rolling_means(prices: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Each instrument's daily mean price and its means over the last calendar days, as ``mean_<days>``."""
-    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
-    days = Window.partitionBy("entity_type", "entity_code").orderBy(day)
     return _instrument_days(prices).select("entity_type", "entity_code", "date", "price", *[
-        F.avg("price").over(days.rangeBetween(1 - n, 0)).alias(f"mean_{n}") for n in spans])
+        F.avg("price").over(_last_days(n)).alias(f"mean_{n}") for n in spans])
 
 
 def cross_rates(fact: DataFrame, base: str | None = None, quote: str | None = "USD") -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from pricevault.operators import analytics as an
 from pricevault.operators import forecast as fc
+from pricevault.operators.backtest import backtest
+from pricevault.operators.factors import rate_factors
+from pricevault.operators.seasonal import seasonal_forecast
 from pricevault.plans.jobs import read_mart
 from pricevault.plans.layers import MartLayers
 from pricevault.plans.model_queries import layers
@@ -129,6 +132,22 @@ def agg_price_returns(spark, root):
     return an.price_returns(_prices(spark, root))
 
 
+def agg_price_volatility(spark, root, days=30):
+    return an.price_volatility(_prices(spark, root), days)
+
+
+def fit_rate_factors(spark, root):
+    return rate_factors(_prices(spark, root))
+
+
+def backtest_forecasts(spark, root, h=14):
+    return backtest(fc.training_set(_prices(spark, root)), h)
+
+
+def forecast_seasonal(spark, root, h=14):
+    return seasonal_forecast(fc.training_set(_prices(spark, root)), h)
+
+
 def agg_rolling_mean(spark, root):
     return an.rolling_means(_prices(spark, root))
 

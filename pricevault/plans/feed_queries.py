@@ -17,6 +17,7 @@ from pricevault.feeds import BRENT_SOURCES
 from pricevault.functions import comma_decimal, lenient_int
 from pricevault.operators import backfill as bf
 from pricevault.operators import snapshots as snap
+from pricevault.operators.candles import candles, continuous_series
 from pricevault.session import fresh_location
 from pricevault.sinks import lake as lake_sink
 from pricevault.sinks import tables
@@ -52,7 +53,7 @@ def src_metal_xml(spark, root):
 
 
 def src_futures_json(spark, root):
-    return resp.futures_quotes(read_table(spark, root, "futures_responses")).drop("site", "start_date")
+    return resp.futures_quotes(read_table(spark, root, "futures_responses")).drop("site", "start_date", "fetched_at")
 
 
 def src_spot_json(spark, root):
@@ -64,6 +65,11 @@ def col_decimal_comma(spark, root):
     return rows.select("response_id", "pos", "value_text", comma_decimal(F.col("value_text")).alias("number"))
 
 
+def build_futures_candles(spark, root):
+    """Weekly and monthly candles of the continuous futures series."""
+    return candles(continuous_series(resp.futures_quotes(read_table(spark, root, "futures_responses"))))
+
+
 # ---- staging -------------------------------------------------------------------------
 
 def currency_staging_rows(rate_responses: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def metal_staging_rows(metal_responses: DataFrame) -> DataFrame:
 
 def futures_staging_rows(futures_responses: DataFrame) -> DataFrame:
     """Exchange history rows as staging text, each cell as its JSON text."""
-    return resp.futures_cells(futures_responses).drop("site", "ticker", "start_date")
+    return resp.futures_cells(futures_responses).drop("site", "ticker", "start_date", "fetched_at")
 
 
 def _stage(rows: DataFrame, out: str | None, name: str) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from pricevault.operators import forecast as fc
 from pricevault.operators import integrity, mart, vault
+from pricevault.plans.feed_queries import backfill_lake
 from pricevault.plans.layers import LakeLayers
 from pricevault.session import fresh_location
 from pricevault.sinks import tables
+from pricevault.sinks.lake import read_documents
 from pricevault.sources.tables import read_table
 
 
@@ -69,6 +71,22 @@ def load_vault(spark: SparkSession, data: str, root: str | None = None,
     return vault_counts(spark, root, {"skipped_files": lay.skipped_files(), "rejected_records": lay.rejected_records()})
 
 
+def refresh_market(spark: SparkSession, data: str, root: str | None = None,
+                   first: dt.date = dt.date(2025, 1, 1), last: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Fills the lake's gaps of ``[first, last]``, loads the vault and publishes the mart in one job.
+
+    New documents are written to ``<root>/lake`` and loaded together with ``<data>/lake_files``,
+    in one ascending path order. Returns the fact without its load date. A second run over
+    the same ``root`` lands nothing and returns the same rows.
+    """
+    root = root or fresh_location(spark, "warehouse")
+    backfill_lake(spark, data, f"{root}/lake", first=first, last=last)
+    files = read_table(spark, data, "lake_files").select("path", "body").unionByName(
+        read_documents(spark, f"{root}/lake").select("path", "body"))
+    load_vault_tables(LakeLayers(files, load_ts=_now()).pin(), root)
+    return publish_mart(read_vault(spark, root), root).drop("load_date")
+
+
 def publish_mart(vault_tables: dict[str, DataFrame], root: str, build_ts: dt.datetime | None = None) -> DataFrame:
     """Upserts the four dimensions from the hubs, then replaces the fact in one version switch.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricevault.feeds import BRENT_EIA, BRENT_FEEDS, CURRENCIES, METALS
 from pricevault.functions import lenient_int
 from pricevault.operators import mart, records as rec
+from pricevault.operators.versions import price_versions
 from pricevault.plans.layers import LakeLayers
 from pricevault.sources.lake import record_fields
 from pricevault.sources.tables import read_table
@@ -46,6 +47,11 @@ def filter_valid_records(spark, root):
         "path", "pos", "feed", "obs_date", "code", "m1", "m2", "reason")
 
 
+def track_price_versions(spark, root):
+    """Every restated price with the time it was known."""
+    return price_versions(layers(spark, root).valid)
+
+
 def col_hash_keys(spark, root):
     return layers(spark, root).keyed.select("path", "pos", "entity_hkey", "date_hkey")
 

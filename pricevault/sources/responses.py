@@ -27,6 +27,7 @@ def xml_text(payload: Column) -> Column:
 
 
 _VALUTE = "Valute array<struct<CharCode:string,Nominal:string,Value:string>>, _Date string"
+_NAMED = "Valute array<struct<CharCode:string,NumCode:string,Name:string,Nominal:string>>"
 _RECORD = "Record array<struct<_Date:string,_Code:string,Buy:string,Sell:string>>"
 _HISTORY = "struct<history:struct<columns:array<string>,data:array<array<string>>>>"
 _SPOT = "struct<response:struct<data:array<struct<period:string,series:string,value:string>>>>"
@@ -79,6 +80,22 @@ def currency_rates(responses: DataFrame) -> DataFrame:
         comma_decimal(F.col("value_text")).alias("value"), "site")
 
 
+def currency_names(responses: DataFrame) -> DataFrame:
+    """``char_code, num_code, name, nominal, n_names``: each currency as its latest element names it.
+
+    The latest is the last element of the newest request day, then of the highest response id.
+    ``n_names`` counts the different names the currency had.
+    """
+    text = lambda c: F.nullif(F.col(c), F.lit(""))
+    found = _ok(responses).select("response_id", "request_date", F.posexplode(F.from_xml(_xml_text(responses), _NAMED)["Valute"]).alias("pos", "v"))
+    named = found.select("response_id", "request_date", "pos", text("v.CharCode").alias("char_code"), text("v.NumCode").alias("num_code"),
+                         text("v.Name").alias("name"), lenient_int(F.col("v.Nominal")).alias("nominal"))
+    latest = F.max_by(F.struct("num_code", "name", "nominal"), F.struct("request_date", "response_id", "pos"))
+    return (named.filter("char_code IS NOT NULL").groupBy("char_code")
+            .agg(latest.alias("latest"), F.count_distinct("name").alias("n_names"))
+            .select("char_code", "latest.*", "n_names"))
+
+
 def metal_elements(responses: DataFrame) -> DataFrame:
     """``response_id, site, pos, date_text, code_text, buy_text, sell_text`` per ``Record``."""
     parsed = _ok(responses).select("response_id", "site", F.from_xml(_xml_text(responses), _RECORD).alias("x"))
@@ -102,31 +119,31 @@ def metal_quotes(responses: DataFrame) -> DataFrame:
 
 
 def futures_cells(responses: DataFrame) -> DataFrame:
-    """``response_id, site, ticker, start_date, pos`` and each quote field as JSON text.
+    """``response_id, site, ticker, start_date, fetched_at, pos`` and each quote field as JSON text.
 
     Cells are matched to ``history.columns`` by position and picked by name, so column
     order does not matter; an absent name or a short row gives NULL.
     """
-    parsed = _ok(responses).select("response_id", "site", "ticker", "start_date",
+    parsed = _ok(responses).select("response_id", "site", "ticker", "start_date", "fetched_at",
                                    F.from_json("payload", _HISTORY)["history"].alias("h"))
-    rows = parsed.select("response_id", "site", "ticker", "start_date", F.col("h.columns").alias("columns"),
+    rows = parsed.select("response_id", "site", "ticker", "start_date", "fetched_at", F.col("h.columns").alias("columns"),
                          F.posexplode("h.data").alias("pos", "row"))
     picks = []
     for name, field in FUTURES_COLUMNS.items():
         idx = F.array_position("columns", name)
         picks.append(F.when(idx > 0, F.try_element_at("row", idx.cast("int"))).alias(field))
-    return rows.select("response_id", "site", "ticker", "start_date",
+    return rows.select("response_id", "site", "ticker", "start_date", "fetched_at",
                        F.col("pos").cast("int").alias("pos"), *picks)
 
 
 def futures_quotes(responses: DataFrame) -> DataFrame:
-    """Typed daily futures rows by column name (+ ``site``, ``start_date``)."""
+    """Typed daily futures rows by column name (+ ``site``, ``start_date``, ``fetched_at``)."""
     measures = [lenient_decimal(F.col(c)).alias(c)
                 for c in ("open", "low", "high", "close", "settle_price")]
     return futures_cells(responses).select(
         "response_id", "pos", "ticker", parse_day(F.col("date"), "iso").alias("date"), *measures,
         F.when(F.col("volume").rlike(r"^\s*[+-]?\d+\s*$"), F.col("volume").try_cast("bigint")).alias("volume"),
-        lenient_decimal(F.col("waprice")).alias("waprice"), "site", "start_date")
+        lenient_decimal(F.col("waprice")).alias("waprice"), "site", "start_date", "fetched_at")
 
 
 def spot_points(responses: DataFrame) -> DataFrame:
