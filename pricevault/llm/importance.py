@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 # Labelled target documents the target model is fitted on, at most: those with the lowest hashed ids.
 TARGET_DOCS = 20_000
 # Standard deviations by which an n-gram's target count must differ from its share of the corpus to weigh.
