@@ -2,6 +2,7 @@
 
 Pages are grouped by site. A line that stands on more than ``MAX_SHARE`` of a site's pages, and
 on ``MIN_PAGES`` of them at least, is boilerplate there and is dropped from the site's pages.
+Copies of a page count as one, as a text is not boilerplate because it was collected often.
 """
 
 from __future__ import annotations
@@ -24,14 +25,15 @@ def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: f
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """``(site, lines)``: the hashes of each site's boilerplate lines.
 
-    A page counts once for each different line on it. Counts are added up before the
-    shuffle. A site's list is short whatever the site's size: at most the mean number of lines on its
+    Pages with the same text count as one page, and once for each different line on it. Copies
+    are merged and counts added up before their shuffles. A site's list is short whatever the site's size: at most the mean number of lines on its
     pages divided by ``max_share``. Blank lines are never boilerplate.
     """
     blank = F.xxhash64(F.lit(""))
-    found = pages.select(site.alias("site"), F.explode(F.array_append(
-        F.array_remove(F.array_distinct(F.coalesce(line_hashes(text), F.array().cast("array<bigint>"))), blank),
-        F.lit(None).cast("long"))).alias("line"))  # the NULL line stands for the page itself
+    lines = F.array_remove(F.array_distinct(F.coalesce(line_hashes(text), F.array().cast("array<bigint>"))), blank)
+    texts = pages.groupBy(site.alias("site"), F.xxhash64(text).alias("copy")).agg(F.first(lines).alias("lines"))
+    # The NULL line stands for the page itself.
+    found = texts.select("site", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"))
     counts = found.groupBy("site", "line").count().filter(F.col("line").isNull() | (F.col("count") >= min_pages)).checkpoint()
     totals = counts.filter("line IS NULL").select("site", F.col("count").alias("pages"))
     return (join_sized(counts.filter("line IS NOT NULL"), totals, "site")
@@ -44,8 +46,8 @@ def drop_boilerplate(pages: DataFrame, site_col: str = "source", text_col: str =
     """``(row, text, dropped)``: each row of ``pages``, its text without boilerplate lines and how many went.
 
     Pages without a site form a site of their own. A NULL text stays NULL and one without
-    boilerplate stays as it is, blank lines included; a text may become empty. Repeated rows
-    count as pages each. No rows give none.
+    boilerplate stays as it is, blank lines included. So does a text of nothing but boilerplate,
+    as near copies of one page are: none of them would be left otherwise. No rows give none.
     """
     rows = pages.select(F.struct("*").alias("row"))
     # A marked name, so that pages without a site do not join those of a site with an empty name.
@@ -55,5 +57,6 @@ def drop_boilerplate(pages: DataFrame, site_col: str = "source", text_col: str =
     marked = join_sized(rows.withColumn("site", site), lists, "site", "left", F.size("lines"))
     kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("lines", F.xxhash64(F.trim(line))))
     cleaned = marked.withColumn("kept", F.when(F.col("lines").isNotNull(), kept))
+    cleaned = cleaned.withColumn("kept", F.when(F.exists("kept", lambda line: line.rlike(r"\S")), F.col("kept")))
     dropped = F.coalesce(F.size(F.split(text, "\n")) - F.size("kept"), F.lit(0))
     return cleaned.select("row", F.when(F.col("kept").isNull(), text).otherwise(F.array_join("kept", "\n")).alias("text"), dropped.alias("dropped"))

@@ -6,11 +6,13 @@ from pricevault.llm.site_lines import drop_boilerplate
 
 
 def by_force(rows, share, least):
-    pages, counts = Counter(s for _, s, _ in rows), Counter()
-    for _, site, text in rows:
+    texts = {(s, t) for _, s, t in rows}
+    pages, counts = Counter(s for s, _ in texts), Counter()
+    for site, text in texts:
         counts.update((site, line) for line in {x.strip(" ") for x in (text or "").split("\n")} if line)
     bad = {k for k, n in counts.items() if n >= least and n > share * pages[k[0]]}
-    return [(i, None if t is None else "\n".join(x for x in t.split("\n") if (s, x.strip(" ")) not in bad)) for i, s, t in rows]
+    kept = [(i, t, t and "\n".join(x for x in t.split("\n") if (s, x.strip(" ")) not in bad)) for i, s, t in rows]
+    return [(i, left if left and left.strip() else t) for i, t, left in kept]
 
 
 def test_lines_common_on_their_site_go(spark):
@@ -31,6 +33,17 @@ def test_lines_common_on_their_site_go(spark):
     assert got.agg({"dropped": "sum"}).head()[0] > 50
 
 
+def test_groups_of_copies_keep_their_text(spark):
+    page = lambda i: f"menu\nstory {i}\nend of {i}"
+    near = lambda i: f"one more tale\ntold {'twice' if i % 2 else 'again'}{' ' * i}"
+    rows = [(i, page(i)) for i in range(100)] + [(i, "menu\na tale\ntold often") for i in range(100, 140)] + [(i, near(i)) for i in range(140, 180)]
+    docs = spark.createDataFrame([(i, "site", t) for i, t in rows], "doc_id long, source string, text string")
+    got = {r.id: (r.text, r.dropped) for r in drop_boilerplate(docs).selectExpr("row.doc_id AS id", "text", "dropped").collect()}
+    assert all(got[i] == (f"story {i}\nend of {i}", 1) for i in range(100))
+    assert all(got[i] == ("a tale\ntold often", 1) for i in range(100, 140))
+    assert all(got[i] == (near(i), 0) for i in range(140, 180))
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([(1, "a", "b")], "doc_id long, source string, text string")
     assert drop_boilerplate(docs.limit(0)).count() == 0
