@@ -6,7 +6,7 @@ trees at once, a bit at a time, until the prefixes cover enough rows. Those cand
 ranked by their exact Euclidean distance.
 
 The rows are dealt into shards, each with a forest in one task, and every query visits every
-shard.
+shard. In a shard of few rows all of them are candidates.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ BITS = 32
 # Entries that the prefixes of all trees cover, as a share of the shard's rows; rows in several trees count again.
 EFFORT = 1.0
 SHARD_ROWS = 1 << 16
+# Rows up to which a shard needs no forest.
+WHOLE_SHARD = 512
 QUERY_BLOCK = 64
 SEED = 42
 
@@ -44,8 +46,12 @@ class Forest:
         """The hash string of each row in each tree; a bit tells the side of the shard's median."""
         return np.stack([((rows @ d > m) * self.weights).sum(axis=1, dtype=np.uint64) for d, m in zip(self.directions, self.middle)])
 
-    def candidates(self, queries: np.ndarray, least: float) -> np.ndarray:
-        """Which rows share the prefixes at which each query first covers ``least`` entries."""
+    def candidates(self, queries: np.ndarray, others: np.ndarray, entries: float, least: int) -> np.ndarray:
+        """Which of its ``others`` share the prefixes at which each query first covers enough.
+
+        That is ``entries`` entries of all trees together and ``least`` different rows of those
+        that ``others`` marks for the query, or every row.
+        """
         strings = self.strings(queries)
         found = np.zeros((len(queries), self.order.shape[1]), bool)
         waiting = np.arange(len(queries))
@@ -54,21 +60,26 @@ class Forest:
             high = low | np.uint64((1 << free) - 1)
             start = np.stack([np.searchsorted(s, x, "left") for s, x in zip(self.sorted, low)])
             end = np.stack([np.searchsorted(s, x, "right") for s, x in zip(self.sorted, high)])
-            enough = (end - start).sum(axis=0) >= least if free < self.bits else np.ones(len(waiting), bool)
+            enough = (end - start).sum(axis=0) >= entries if free < self.bits else np.ones(len(waiting), bool)
             for at in np.flatnonzero(enough):
                 for tree, order in enumerate(self.order):
                     found[waiting[at], order[start[tree, at]:end[tree, at]]] = True
+                enough[at] = free == self.bits or (found[waiting[at]] & others[waiting[at]]).sum() >= least
             waiting = waiting[~enough]
             if not len(waiting):
                 break
-        return found
+        return found & others
 
 
-def nearest_in_shard(forest: Forest, ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+def nearest_in_shard(forest: Forest | None, ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                      k: int, effort: float) -> Iterator[tuple[int, int, float]]:
-    """``(query id, row id, distance)`` of each query's ``k`` nearest candidates, ties to smaller ids."""
-    among = forest.candidates(queries, min(len(rows), max(effort * len(rows), 4 * k)))
-    among &= ids[None, :] != query_ids[:, None]
+    """``(query id, row id, distance)`` of each query's ``k`` nearest candidates, ties to smaller ids.
+
+    Without a forest all rows are candidates.
+    """
+    among = ids[None, :] != query_ids[:, None]
+    if forest:
+        among = forest.candidates(queries, among, effort * len(rows), 4 * k)
     squares = (rows ** 2).sum(axis=1)[None, :] - 2 * queries @ rows.T + (queries ** 2).sum(axis=1)[:, None]
     squares[~among] = np.inf
     for query_id, query, near in zip(query_ids, queries, squares):
@@ -121,16 +132,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
                 own_ids = np.asarray(batch.column("id"))[lo:hi]
                 own = np.asarray(batch.column("v").slice(lo, hi - lo).flatten()).reshape(hi - lo, size[lo])
                 if at != (where[0][lo], size[lo]):
-                    at, ids, parts, forest = (where[0][lo], size[lo]), [], [], None
+                    at, ids, parts, data = (where[0][lo], size[lo]), [], [], None
                 if not where[2][lo]:
                     ids.append(own_ids)
                     parts.append(own)
                 elif parts:
-                    if forest is None:
+                    if data is None:
                         every = np.column_stack((np.concatenate(ids).view(np.float64), np.concatenate(parts)))
                         keep = np.sort(np.unique(every.view(f"V{every.shape[1] * 8}").ravel(), return_index=True)[1])
                         data = np.concatenate(ids)[keep], np.concatenate(parts)[keep]
-                        forest = Forest(data[1])
+                        forest = Forest(data[1]) if len(data[1]) > WHOLE_SHARD else None
                     for i in range(0, hi - lo, QUERY_BLOCK):
                         cut = slice(i, i + QUERY_BLOCK)
                         out += nearest_in_shard(forest, *data, own_ids[cut], own[cut], k, effort)

@@ -26,6 +26,31 @@ def test_recall_against_brute_force(spark):
     assert hits / 600 >= 0.9
 
 
+@pytest.fixture
+def one_shard(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("size", [4, 12, 33, 300])
+def test_small_tables_miss_no_neighbour(spark, one_shard, size):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(size).normal(size=(size, 16)))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(frame, frame.filter("vec_id < 20")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.id)
+    assert got == {i: [x for x, _ in by_force(rows, (i, np.array(v)), 10)] for i, v in rows[:20]}
+
+
+def test_own_row_is_not_counted_as_found(spark, one_shard):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(2000, 16)))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, frame.filter("vec_id < 50"), 10, effort=0.0).groupBy("query_id").count().collect()
+    assert len(found) == 50 and all(r["count"] == 10 for r in found)
+
+
 def test_odd_vectors_and_ties(spark):
     same = [1.0, 2.0]
     rows = [(i, same) for i in range(30, 0, -1)] + [(30, same)] * 20
