@@ -5,6 +5,9 @@ in a row are added up; where the sum surges from nothing a passage begins, and w
 back to nothing it ends. Text in links and in the page's furniture (menus, forms, adverts,
 comments and the like) has no length, so it cannot start or carry on a passage, and
 furniture is left out of one that runs around it.
+
+Where an article or main element bounds the text there is no passage to look for: all of it
+counts but the furniture, linked headlines, lists of links and short lines included.
 """
 
 from __future__ import annotations
@@ -108,8 +111,9 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The page's main text: its blocks in page order, joined by an empty line; empty if there is none."""
     lines = text_lines(page or "")
-    if any(inside and text for text, _, inside in lines):
-        lines = [(text if inside else "", length if inside else 0, inside) for text, length, inside in lines]
+    article = [text for text, _, inside in lines if inside and text]
+    if article:
+        return "\n\n".join(article)
     length = np.array([n for _, n, _ in lines], np.int64)
     if not length.any():
         return ""

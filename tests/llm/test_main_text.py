@@ -1,3 +1,5 @@
+import pytest
+
 from pricevault.llm.main_text import extract_main_text, main_text
 
 LONG = "A paragraph of the article that is long enough to matter for its lines."
@@ -20,6 +22,14 @@ def test_article_without_furniture():
         "Title & more", "Short.", LONG, f"Café au lait — {LONG}", "See that link.", "End", "Bye"]
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_links_and_short_passages_of_an_article_stay(element):
+    links = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(4))
+    page = f"""<p>{LONG}</p><{element}><h1><a href=/>Linked headline</a></h1><p>{LONG}</p><div class=ad>Buy</div><div class=ad>this</div>
+        <div class=ad>now</div><p>Short end.</p><ul>{links}</ul></{element}><p><a href=/next>Next</a></p>"""
+    assert main_text(page).split("\n\n") == ["Linked headline", LONG, "Short end.", *(f"Source {i}" for i in range(4))]
+
+
 def test_surge_and_dive_without_hints():
     assert main_text(PLAIN).split("\n\n") == ["Heading of it", LONG, "ok", LONG]
 
