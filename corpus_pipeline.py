@@ -35,11 +35,15 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each component of near-duplicates, the document with the smallest id.
 
-    Of rows that repeat an id, one stays. Rows without an id all stay.
+    Rows are told apart by id and text: different texts under one id, or without an id, are
+    judged each on its own. A row without an id stays only where no other has one.
     """
-    found = simhash.near_duplicates(docs)
-    first = found.filter("id = component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id IS NULL"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    found = simhash.near_duplicates(keyed, "key", "row.text").select(F.col("id").alias("key"), "component").distinct()
+    ids = keyed.select("key", F.col("row.doc_id").alias("id")).distinct()
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
+    first = found.join(ids, "key").groupBy("component").agg(F.min(order).alias("first")).select("first.key")
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
