@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricevault.llm import (importance, lsh_forest, main_text, mixing, order_minhash, packing, simhash, site_lines,
-                            token_counts, url_rules)
+                            text_divergence, token_counts, url_rules)
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -95,3 +95,8 @@ def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that resampling towards the labelled clean text keeps, with their weights."""
     kept = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return kept.select("row.doc_id", "log_weight", "sampling_key")
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document, how far it lies from its language, and whether it is kept."""
+    return text_divergence.judge_texts(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
