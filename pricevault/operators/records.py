@@ -11,6 +11,9 @@ from pricevault.feeds import BRENT_EIA, BRENT_MOEX, BRENT_SOURCE, CURRENCIES, ME
 from pricevault.functions import DECIMAL, hash_key, lenient_decimal, lenient_int, parse_day
 from pricevault.sources.lake import record_fields
 
+# Reasons of rows that stand for a whole document, not for a record.
+DOCUMENT, NOT_JSON = "document", "not_json"
+
 
 def _case(values: dict[str, Column], default: Column | None = None) -> Column:
     expr = None
@@ -64,7 +67,8 @@ def validate_records(records: DataFrame) -> DataFrame:
     (``landed_at``, ``site``) of the input. ``code`` is the char code as given, the metal
     code's digits, or 'eia' / 'moex'. ``m1, m2`` are nominal and value, buy and sell, or the
     Brent price and NULL. Rejects are 'bad_date', 'empty_code' or 'bad_code'; a measure
-    that does not read as a number is NULL and does not reject its row.
+    that does not read as a number is NULL and does not reject its row. Rows that stand for
+    documents (see ``documents_and_records``) have the reason ``DOCUMENT`` or ``NOT_JSON``.
     """
     r = F.col("r")
     metal_code = lenient_int(r["metal_code"])
@@ -83,7 +87,8 @@ def validate_records(records: DataFrame) -> DataFrame:
         METALS: lenient_decimal(r["sell"]),
     }, F.lit(None).cast(DECIMAL))
     reason = (
-        F.when(F.col("obs_date").isNull(), F.lit("bad_date"))
+        F.when(F.col("pos") == -1, F.lit(DOCUMENT)).when(F.col("pos") == -2, F.lit(NOT_JSON))
+        .when(F.col("obs_date").isNull(), F.lit("bad_date"))
         .when((F.col("feed") == CURRENCIES) & (F.coalesce(r["char_code"], F.lit("")) == ""), F.lit("empty_code"))
         .when((F.col("feed") == METALS) & metal_code.isNull(), F.lit("bad_code"))
     )
@@ -112,7 +117,7 @@ def entity_key() -> Column:
 def first_records(checked: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first valid record, in ``order``, of each feed, business key and date, with ``n_records``.
 
-    Rejected records are counted in one row for each feed and ``reason``. Every vault table keeps
+    Rejected records, and documents, are counted in one row for each feed and ``reason``. Every vault table keeps
     first rows, so all of them can be built from this small result. It is aggregated before
     the shuffle.
     """

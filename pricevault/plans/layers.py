@@ -13,7 +13,7 @@ import datetime as dt
 from functools import cached_property
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.feeds import HISTORICAL_PREFIXES
@@ -42,26 +42,27 @@ class LakeLayers:
         """Materialises the first record per feed, business key and date, and counts of documents.
 
         Queries that combine several vault tables call this first: all of them, and the run's
-        counts, then come from two small checkpoints. No copy of the lake is made, and a lost
-        executor does not force a re-parse.
+        counts, then come from one small checkpoint, made in one pass over the lake. No copy of
+        the lake is made, and a lost executor does not force a re-parse.
         """
-        firsts = records.first_records(self.checked, self.order).checkpoint(eager=True)
-        feed = lake.feed_of_key(self.prefixes)
-        documents = (self.scanned.withColumn("feed", F.when(F.col("parsed"), feed)).groupBy("parsed", "feed")
-                     .agg(F.count("*").alias("n_documents")).checkpoint(eager=True))
+        rows = records.validate_records(lake.documents_and_records(self.scanned, self.prefixes))
+        firsts = records.first_records(rows, self.order).checkpoint(eager=True)
         for name in ("vault", "dimensions", "fact", "prices"):
             self.__dict__.pop(name, None)
-        self.__dict__.update(firsts=firsts, documents=documents, keyed=records.key_records(firsts.filter("reason IS NULL")),
-                             routed=documents.filter("feed IS NOT NULL"))
+        self.__dict__.update(firsts=firsts, keyed=records.key_records(firsts.filter("reason IS NULL")),
+                             routed=firsts.filter((F.col("reason") == records.DOCUMENT) & F.col("feed").isNotNull()))
         return self
 
+    def _counted(self, reasons: Column) -> int:
+        return self.firsts.filter(reasons).agg(F.sum("n_records")).first()[0] or 0
+
     def skipped_files(self) -> int:
         """How many ``.json`` files of the pinned lake are not JSON."""
-        return self.documents.filter(~F.col("parsed")).agg(F.sum("n_documents")).first()[0] or 0
+        return self._counted(F.col("reason") == records.NOT_JSON)
 
     def rejected_records(self) -> int:
         """How many records of the pinned lake were rejected."""
-        return self.firsts.filter("reason IS NOT NULL").agg(F.sum("n_records")).first()[0] or 0
+        return self._counted(~F.col("reason").isin(records.DOCUMENT, records.NOT_JSON))
 
     @cached_property
     def scanned(self) -> DataFrame:

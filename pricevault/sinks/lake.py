@@ -9,8 +9,6 @@ Reading the lake back gives rows shaped like landed lake files: ``path, landed_a
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +37,18 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     schema = "path string, landed_at timestamp, body string"
     jvm = spark.sparkContext._jvm
     jroot = jvm.org.apache.hadoop.fs.Path(root)
-    if not jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jroot):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if not jroot.getFileSystem(conf).exists(jroot):
         return spark.createDataFrame([], schema)
     raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
-    place = "/" + re.escape(jroot.getName()) + "/(.*)/site=([^/]*)/name=([^/]*)/[^/]*$"
-    part = lambda i: F.regexp_extract("_metadata.file_path", place, i)
+    # What follows the root, as the file system names it: a file's path has as many folders before it as the root has.
+    decoded = lambda text: F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    place = F.split(decoded(F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")), "/")
+    below = F.slice(place, jroot.getFileSystem(conf).makeQualified(jroot).depth() + 2, F.size(place))
+    named = lambda at: decoded(F.substring_index(F.element_at(below, at), "=", -1))
+    folder = F.array_join(F.slice(below, 1, F.size(below) - 3), "/")
     return raw.select(
-        F.concat_ws("/", F.lit("lake"), part(2), part(1), part(3)).alias("path"),
+        F.concat_ws("/", F.lit("lake"), named(-3), folder, named(-2)).alias("path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.regexp_replace("value", r"\n$", "").alias("body"),
     )

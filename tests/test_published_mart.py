@@ -6,13 +6,15 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricevault.operators import analytics as an
 from pricevault.plans import analysis_queries as aq
 from pricevault.plans import feed_queries as fq
 from pricevault.plans import jobs
 from pricevault.sinks import lake as lake_sink
-from pricevault.sources.lake import is_json_document
+from pricevault.plans import model_queries as model
+from pricevault.sources.lake import is_json_document, scan_lake
 
 
 def write_lake(spark, folder, docs):
@@ -71,10 +73,37 @@ def test_a_load_recovers_from_a_first_write_that_never_ended(spark, out_dir, tab
 def test_json_documents(spark):
     big = json.dumps({"records": ["x" * 1000] * 20_000})
     bodies = {'{"a":1}': True, " [1, 2]\n": True, "[]": True, "{}": True, '{"a":1,"a":2}': True, big: True, "[] x": False,
-              '{"a":1}{"b":2}': False, "1": False, '"a"': False, "": False, '{"a":': False, "[1],[2]": False, None: False}
+              '{"a":1}{"b":2}': False, "1": False, '"a"': False, "": False, '{"a":': False, "[1],[2]": False, None: False,
+              "{'a': 1}": False, '{"a": NaN}': False, "null": False, '{"records": 5}': True}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = {r.body: r.ok for r in rows.select("body", is_json_document(rows.body).alias("ok")).collect()}
     assert {b for b in bodies if got[b] != bodies[b]} == set()
+    files = rows.selectExpr("'lake/s/historical/metals/x.json' AS path", "body")
+    assert {r.parsed: r.n for r in scan_lake(files).groupBy("parsed").agg(F.count("*").alias("n")).collect()} == {
+        ok: list(bodies.values()).count(ok) for ok in (True, False)}
+
+
+def test_each_body_is_parsed_once(spark, small):
+    plan = model.filter_valid_records(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    # one for the envelope, one for a bare array (a body is one of them), one for each record
+    assert plan.count("from_json") == 3
+
+
+@pytest.mark.parametrize("root", ["lake/prod/lake", "site=a b/l%20ake+", "lake"])
+def test_documents_read_back_under_any_root(spark, out_dir, root):
+    docs = [("s=1 é:+%", "historical/metals/2025-01-01.json", "[]"), ("s2", "currencies/2025-01-01.json", "{}")]
+    lake_sink.write_documents(spark.createDataFrame(docs, "site string, lake_key string, body string"), f"{out_dir}/{root}")
+    got = {r.path for r in lake_sink.read_documents(spark, f"{out_dir}/{root}").collect()}
+    assert got == {f"lake/{site}/{key}" for site, key, _ in docs}
+
+
+def test_new_documents_load_below_a_folder_named_lake(spark, small, out_dir):
+    days = {"first": dt.date(2025, 12, 20), "last": dt.date(2025, 12, 31)}
+    root = f"{out_dir}/lake/prod"
+    fact = jobs.refresh_market(spark, small, root, **days)
+    landed = lake_sink.read_documents(spark, f"{root}/lake")
+    assert landed.count() > 0 and landed.filter("path NOT LIKE 'lake/site-_____/historical/%'").count() == 0
+    assert fact.count() == jobs.refresh_market(spark, small, f"{out_dir}/elsewhere", **days).count()
 
 
 def test_lake_documents_lie_under_their_feed(spark, out_dir):
