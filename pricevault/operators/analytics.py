@@ -124,7 +124,8 @@ def time_index(daily: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return daily.withColumn("t", (F.row_number().over(w) - 1).cast("int"))
 
 
-def _instrument_days(prices: DataFrame) -> DataFrame:
+def instrument_days(prices: DataFrame) -> DataFrame:
+    """Each instrument's daily mean price."""
     return prices.groupBy("entity_type", "entity_code", "date").agg(mean_price().alias("price"))
 
 
@@ -134,7 +135,7 @@ def price_returns(prices: DataFrame) -> DataFrame:
     Days without a positive price are left out first, so filler zeros give no return.
     """
     days = Window.partitionBy("entity_type", "entity_code").orderBy("date")
-    return (_instrument_days(prices).filter("price > 0")
+    return (instrument_days(prices).filter("price > 0")
             .withColumn("prev_date", F.lag("date").over(days))
             .withColumn("log_return", F.log(F.col("price") / F.lag("price").over(days)))
             .filter("prev_date IS NOT NULL")
@@ -159,10 +160,29 @@ def price_volatility(prices: DataFrame, days: int = 30) -> DataFrame:
 
 def rolling_means(prices: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Each instrument's daily mean price and its means over the last calendar days, as ``mean_<days>``."""
-    return _instrument_days(prices).select("entity_type", "entity_code", "date", "price", *[
+    return instrument_days(prices).select("entity_type", "entity_code", "date", "price", *[
         F.avg("price").over(_last_days(n)).alias(f"mean_{n}") for n in spans])
 
 
+def price_cube(prices: DataFrame) -> DataFrame:
+    """Number and mean of prices and log returns by instrument, group, month and year, with all subtotals.
+
+    A NULL ``entity_code`` stands for a whole group and, with a NULL ``entity_type``, for everything; a NULL
+    ``month`` stands for a year and, with a NULL ``year``, for the whole time. Prices of different
+    units have no mean. Days are added up by instrument and month first, so that the subtotals are made from few rows.
+    """
+    returns = price_returns(prices).select("entity_type", "entity_code", "date", F.lit(None).cast("double").alias("price"), "log_return")
+    days = instrument_days(prices).filter("price > 0").withColumn("log_return", F.lit(None).cast("double")).unionByName(returns)
+    measures = {"n_prices": F.count("price"), "total": F.sum("price"), "n_returns": F.count("log_return"), "moved": F.sum("log_return")}
+    months = (days.groupBy("entity_type", "entity_code", F.year("date").alias("year"), F.month("date").alias("month"))
+              .agg(*[measure.alias(name) for name, measure in measures.items()]))
+    keys = [F.col(c) for c in ("entity_type", "entity_code", "year", "month")]
+    sets = [keys[:scope] + keys[2:2 + period] for scope in range(3) for period in range(3)]
+    return (months.groupingSets(sets, *keys).agg(*[F.sum(name).alias(name) for name in measures], F.grouping("entity_code").alias("wide"))
+            .select(*keys, "n_prices", F.when(F.col("wide") == 0, F.col("total") / F.col("n_prices")).alias("mean_price"),
+                    "n_returns", F.try_divide("moved", "n_returns").alias("mean_return")))
+
+
 def cross_rates(fact: DataFrame, base: str | None = None, quote: str | None = "USD") -> DataFrame:
     """``(date, base_code, quote_code, cross_rate)`` on dates both currencies have a unit rate.
 

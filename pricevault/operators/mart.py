@@ -115,6 +115,29 @@ def forward_fill(grid_obs: DataFrame, leading_fill: float | None = 0) -> DataFra
     return grid_obs.select("date_value", "source", carried.cast(DECIMAL).alias("filled"))
 
 
+def smooth_gaps(grid_obs: DataFrame) -> DataFrame:
+    """``(date, source, price, std, observed)``: each day's expected price and its standard deviation.
+
+    A source is taken as a random walk seen without error, whose variance grows by ``q`` a day, the mean of
+    its squared changes per day. Between two prices the expected one lies on the line between
+    them, before the first and after the last it is theirs. A Brent source has a row a day.
+    """
+    days = Window.partitionBy("source").orderBy("date_value")
+    seen = F.when(F.col("price").isNotNull(), F.struct(F.col("date_value").alias("day"), F.col("price").cast("double").alias("price")))
+    before = F.last(seen, ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first(seen, ignorenulls=True).over(days.rowsBetween(0, Window.unboundedFollowing))
+    rows = grid_obs.withColumn("before", before).withColumn("after", after)
+    change = F.when(F.col("price").isNotNull(), F.pow(F.col("after.price") - F.col("before.price"), 2) / F.datediff("after.day", "before.day"))
+    rows = rows.withColumn("q", F.avg(change).over(Window.partitionBy("source")))
+    a, b = F.datediff("date_value", "before.day"), F.datediff("after.day", "date_value")
+    between = F.col("before.price") + (F.col("after.price") - F.col("before.price")) * a / (a + b)
+    observed = F.col("price").isNotNull()
+    return rows.select(
+        F.col("date_value").alias("date"), "source",
+        F.when(observed, F.col("price").cast("double")).otherwise(F.coalesce(between, "before.price", "after.price")).alias("price"),
+        F.when(observed, 0.0).otherwise(F.sqrt(F.col("q") * F.coalesce(a * b / (a + b), a, b))).alias("std"), observed.alias("observed"))
+
+
 def known_dates(filled: DataFrame, hub_date: DataFrame) -> DataFrame:
     """Filled days that exist in the date hub, with their hash key; the rest are dropped."""
     return filled.join(hub_date.select("date_value", "date_hkey"), "date_value").select(
