@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricevault.operators.forecast import forest_expected, horizon, linear_forecast
+
+# Models in the order in which they win ties.
+MODELS = ("last", "linear", "forest")
+TIE = 1e-9
+
 # In a forest's expected value a price k observations old weighs at most exp(1 - k), which is zero
 # in double precision beyond this age.
 FOREST_MEMORY = 750
@@ -41,3 +47,22 @@ def backtest(train: DataFrame, h: int = 14) -> DataFrame:
             .groupBy("series", "m.model", "step")
             .agg(F.count("*").alias("n_origins"), mae.alias("mae"),
                  F.greatest(mae, F.sqrt(F.avg(F.col("m.miss") * F.col("m.miss")))).alias("rmse")))
+
+
+def best_forecasts(train: DataFrame, h: int = 14) -> DataFrame:
+    """``series, step, date, model, forecast, expected_error``: each step by the model that erred least there in the past.
+
+    ``expected_error`` is that model's mean absolute error at the step. A series too short for a backtest gets its last price
+    and no expected error.
+    """
+    place = F.array_position(F.array(*[F.lit(m) for m in MODELS]), F.col("model"))
+    least = F.min("mae").over(Window.partitionBy("series", "step"))
+    chosen = (backtest(train, h).withColumn("least", least).filter(F.col("mae") <= F.col("least") + TIE)
+              .groupBy("series", "step").agg(F.min_by(F.struct("model", "mae"), place).alias("best")))
+    last = train.groupBy("series").agg(F.max_by("price", "t").alias("last"))
+    named = lambda forecast, name: forecast.select("series", "date", F.col("forecast").alias(name))
+    model = F.coalesce("best.model", F.lit("last"))
+    value = F.when(model == "linear", F.col("linear")).when(model == "forest", F.col("forest")).otherwise(F.col("last"))
+    return (horizon(train, h).join(chosen, ["series", "step"], "left").join(last, "series")
+            .join(named(linear_forecast(train, h), "linear"), ["series", "date"]).join(named(forest_expected(train, h), "forest"), ["series", "date"])
+            .select("series", "step", "date", model.alias("model"), value.alias("forecast"), F.col("best.mae").alias("expected_error")))

@@ -13,23 +13,40 @@ from pyspark.sql import functions as F
 
 from pricevault.operators import analytics as an
 from pricevault.operators import forecast as fc
-from pricevault.operators.backtest import backtest
+from pricevault.operators.backtest import backtest, best_forecasts
+from pricevault.operators.conversion import converted_prices
 from pricevault.operators.factors import rate_factors
+from pricevault.operators.levels import price_breaks, price_patterns
+from pricevault.operators.mart import prices
+from pricevault.operators.outliers import flag_outliers, observed_prices
 from pricevault.operators.seasonal import seasonal_forecast
 from pricevault.plans.jobs import read_mart
-from pricevault.plans.layers import MartLayers
 from pricevault.plans.model_queries import layers
-from pricevault.sinks.tables import current_version
+from pricevault.session import fresh_location
+from pricevault.sinks.tables import current_version, write_versioned
 
 DEFAULT_INSTRUMENT = ("currency", "USD")
 
 
-def _prices(spark, root):
-    """The dated prices: of the published mart, else built and checkpointed, as analyses read them several times."""
+def _mart(spark, root):
+    """The fact and its dimensions: the published ones, else built from the lake."""
     if current_version(spark, f"{root}/mart/fact_market") is not None:
-        mart = read_mart(spark, root)
-        return MartLayers(mart["fact_market"], mart["dim_date"]).prices
-    return layers(spark, root, pinned=True).prices.checkpoint(eager=True)
+        stored = read_mart(spark, root)
+        return stored["fact_market"], stored
+    built = layers(spark, root, pinned=True)
+    return built.fact, built.dimensions
+
+
+def _prices(spark, root):
+    """The dated prices; built ones are checkpointed, as analyses read them several times."""
+    fact, dimensions = _mart(spark, root)
+    found = prices(fact, dimensions["dim_date"])
+    return found if current_version(spark, f"{root}/mart/fact_market") is not None else found.checkpoint(eager=True)
+
+
+def _dated_fact(spark, root):
+    fact, dimensions = _mart(spark, root)
+    return fact.join(dimensions["dim_date"], "date_hkey")
 
 
 def filter_instrument(spark, root, entity_type=DEFAULT_INSTRUMENT[0], entity_code=DEFAULT_INSTRUMENT[1]):
@@ -38,13 +55,13 @@ def filter_instrument(spark, root, entity_type=DEFAULT_INSTRUMENT[0], entity_cod
 
 def filter_date_window(spark, root, as_of=None, a=14, b=1):
     """Rows of the window; without ``as_of`` the day after the newest price date is used."""
-    prices = _prices(spark, root)
+    rows = _prices(spark, root)
     if as_of is not None:
-        return an.filter_date_window(prices, as_of, a, b)
-    newest = prices.agg(F.max("date")).first()[0]
+        return an.filter_date_window(rows, as_of, a, b)
+    newest = rows.agg(F.max("date")).first()[0]
     if newest is None:
-        return prices
-    return an.filter_date_window(prices, newest + dt.timedelta(days=1), a, b)
+        return rows
+    return an.filter_date_window(rows, newest + dt.timedelta(days=1), a, b)
 
 
 def filter_complete_dates(spark, root):
@@ -80,7 +97,7 @@ def agg_corr_matrix(spark, root):
 
 
 def agg_instrument_list(spark, root):
-    dims = layers(spark, root, pinned=True).dimensions
+    _, dims = _mart(spark, root)
     return an.instrument_list(dims["dim_currency"], dims["dim_brent"])
 
 
@@ -96,9 +113,9 @@ def win_time_index(spark, root):
 
 def brent_vs_usd(spark, root):
     """Daily blended Brent price against the USD rate on the dates both have."""
-    prices = _prices(spark, root)
-    blend = an.brent_blend(prices)
-    usd = an.daily_price(an.filter_instrument(prices, "currency", "USD"))
+    rows = _prices(spark, root)
+    blend = an.brent_blend(rows)
+    usd = an.daily_price(an.filter_instrument(rows, "currency", "USD"))
     return blend.join(usd, "date").select(
         "date", F.col("blend").alias("price_brent"), F.col("avg_price").alias("price_usd"))
 
@@ -153,5 +170,44 @@ def agg_rolling_mean(spark, root):
 
 
 def join_currency_cross_rate(spark, root, base=None, quote="USD"):
-    lay = layers(spark, root, pinned=True)
-    return an.cross_rates(lay.fact.join(lay.dimensions["dim_date"], "date_hkey"), base, quote)
+    return an.cross_rates(_dated_fact(spark, root), base, quote)
+
+
+def convert_commodity_prices(spark, root, currency=None):
+    """Metals and Brent in roubles and every other currency, or in ``currency`` alone."""
+    return converted_prices(_dated_fact(spark, root), currency)
+
+
+def flag_price_outliers(spark, root):
+    """The vault's prices that leave the band of their recent moves, before they are published."""
+    return flag_outliers(observed_prices(layers(spark, root, pinned=True).vault).checkpoint())
+
+
+def detect_price_breaks(spark, root):
+    return price_breaks(_prices(spark, root))
+
+
+def match_price_patterns(spark, root):
+    return price_patterns(_prices(spark, root))
+
+
+def summarize_price_cube(spark, root):
+    return an.price_cube(_prices(spark, root))
+
+
+def publish_best_forecasts(spark, root, h=14, out=None):
+    """Writes the forecast of the best past model for each series and step as a new version, and reads it back."""
+    out = out or fresh_location(spark, "best_forecasts")
+    version = write_versioned(best_forecasts(fc.training_set(_prices(spark, root)).checkpoint(), h), out)
+    return spark.read.parquet(f"{out}/v={version}")
+
+
+def sink_forecast_export(spark, root, out=None, h=14):
+    """Writes the linear forecasts of every target as CSV with a header and reads it back."""
+    out = out or fresh_location(spark, "forecast_export")
+    fcst = forecast_linear(spark, root, h)
+    (fcst.select("series", F.date_format("date", "yyyy-MM-dd").alias("date"),
+                 F.format_string("%.10f", "forecast").alias("forecast"))
+     .write.mode("errorifexists").option("header", "true").csv(out))
+    back = spark.read.option("header", "true").schema("series string, date string, forecast string").csv(out)
+    return back.select("series", F.to_date("date").alias("date"), F.col("forecast").cast("double").alias("forecast"))

@@ -17,12 +17,17 @@ from pricevault.feeds import BRENT_SOURCES
 from pricevault.functions import comma_decimal, lenient_int
 from pricevault.operators import backfill as bf
 from pricevault.operators import snapshots as snap
+from pricevault.operators.audit import audit_prices, provider_prices
 from pricevault.operators.candles import candles, continuous_series
+from pricevault.operators.credibility import credible_prices, site_claims
+from pricevault.operators.deliveries import outages, response_log
+from pricevault.plans.layers import LakeLayers
 from pricevault.session import fresh_location
 from pricevault.sinks import lake as lake_sink
 from pricevault.sinks import tables
 from pricevault.sources import responses as resp
 from pricevault.sources.tables import read_table
+from pricevault.streaming.feed_health import FEED_RESPONSES
 
 RESPONSE_TABLES = ("rate_responses", "metal_responses", "futures_responses", "spot_responses")
 
@@ -70,6 +75,27 @@ def build_futures_candles(spark, root):
     return candles(continuous_series(resp.futures_quotes(read_table(spark, root, "futures_responses"))))
 
 
+def _response_tables(spark, root):
+    return [read_table(spark, root, f"{kind}_responses") for kind in ("rate", "metal", "futures", "spot")]
+
+
+def resolve_site_prices(spark, root):
+    """The most credible price of each instrument and day among what the sites were told."""
+    return credible_prices(site_claims(*_response_tables(spark, root)))
+
+
+def audit_lake_prices(spark, root):
+    """Every landed price beside the nearest one that its site received."""
+    valid = LakeLayers(read_table(spark, root, "lake_files")).valid
+    return audit_prices(valid, provider_prices(*_response_tables(spark, root)))
+
+
+def sessionize_outages(spark, root):
+    """Each run of failed or empty responses of a site's feed, with its length and the delivery that ended it."""
+    logs = [response_log(read_table(spark, root, table), feed, parser) for feed, (table, parser) in FEED_RESPONSES.items()]
+    return outages(functools.reduce(DataFrame.unionByName, logs).checkpoint())
+
+
 # ---- staging -------------------------------------------------------------------------
 
 def currency_staging_rows(rate_responses: DataFrame) -> DataFrame:
@@ -335,7 +361,8 @@ def land_daily_snapshots(spark, root, out=None, site=None, as_of=None):
     """Lands the day's currency, metal and latest Brent snapshots for one site; returns ``(key, n_records)``."""
     out = out or fresh_location(spark, "lake")
     site, as_of = _default_site_day(spark, root, site, as_of)
-    rate, metal, futures, spot = _responses(spark, root)
+    # The documents read these several times; a site's own responses are few.
+    rate, metal, futures, spot = [t.filter(F.col("site") == site).checkpoint() for t in _responses(spark, root)]
     docs = snap.daily_documents(rate, metal, futures, spot, site, as_of)
     docs = docs.checkpoint(eager=True)
     lake_sink.write_documents(docs.select(F.lit(site).alias("site"), "lake_key", "body"), out)

@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricevault.operators import forecast as fc
 from pricevault.operators import integrity, mart, vault
 from pricevault.plans.feed_queries import backfill_lake
 from pricevault.plans.layers import LakeLayers
@@ -87,21 +86,64 @@ def refresh_market(spark: SparkSession, data: str, root: str | None = None,
     return publish_mart(read_vault(spark, root), root).drop("load_date")
 
 
-def publish_mart(vault_tables: dict[str, DataFrame], root: str, build_ts: dt.datetime | None = None) -> DataFrame:
-    """Upserts the four dimensions from the hubs, then replaces the fact in one version switch.
+def publish_dimensions(vault_tables: dict[str, DataFrame], root: str) -> None:
+    """Upserts the four dimensions from the hubs.
 
     Dimensions are Type 1: a hub row overwrites its hash key's business key, rows whose hub
-    row is gone stay. Readers of the fact see the old or the new version, never a mix.
+    row is gone stay.
     """
-    spark = next(iter(vault_tables.values())).sparkSession
     for dim, hub, hk, bk in mart.DIMENSIONS:
         path = f"{root}/mart/{dim}"
-        current = tables.read_versioned(spark, path)
+        current = tables.read_versioned(vault_tables[hub].sparkSession, path)
         rows = mart.upsert_dimension(current, mart.dimension_rows(vault_tables[hub], hk, bk), hk)
         tables.write_versioned(rows.checkpoint(eager=True) if current is not None else rows, path)
+
+
+def publish_mart(vault_tables: dict[str, DataFrame], root: str, build_ts: dt.datetime | None = None) -> DataFrame:
+    """Upserts the dimensions, then replaces the fact in one version switch.
+
+    Readers of the fact see the old or the new version, never a mix.
+    """
+    publish_dimensions(vault_tables, root)
     fact = mart.market_fact(vault_tables, build_ts or _now())
     version = tables.write_versioned(fact, f"{root}/mart/fact_market")
-    return spark.read.parquet(f"{root}/mart/fact_market/v={version}")
+    return fact.sparkSession.read.parquet(f"{root}/mart/fact_market/v={version}")
+
+
+def update_fact(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """Loads new lake ``files`` into the vault at ``root`` and changes only the fact rows they affect.
+
+    Returns the changed rows with ``change`` ('insert' or 'update') and ``old_value``. Currency and metal rows
+    come from what the vault gained since the fact was published, also in a run that failed before this one; Brent
+    is filled anew, as a price can change all days up to the next. The new fact is one version, so that
+    readers see the old or the new one, never a mix.
+    """
+    path = f"{root}/mart/fact_market"
+    stored = tables.read_versioned(spark, path)
+    since = stored.agg(F.max("load_date")).head()[0]
+    load_vault_tables(LakeLayers(files, load_ts=_now()).pin(), root)
+    loaded = read_vault(spark, root)
+    publish_dimensions(loaded, root)
+    gained = {name: loaded[name] if since is None else loaded[name].filter(F.col("load_date") > vault.load_date_column(since))
+              for name in ("sat_currency_rate", "sat_metal_price")}
+    measures = ["value", "nominal", "buy", "sell"]
+    old = stored.select(*mart.FACT_KEY, F.struct(*measures).alias("old"))
+    changes = (mart.market_fact({**loaded, **gained}, _now()).join(old, list(mart.FACT_KEY), "left")
+               .filter(F.col("old").isNull() | ~F.col("old").eqNullSafe(F.struct(*measures))).checkpoint())
+    kept = stored.join(changes.select(*mart.FACT_KEY), list(mart.FACT_KEY), "left_anti")
+    tables.write_versioned(kept.unionByName(changes.select(*mart.FACT_COLUMNS)), path)
+    return changes.select(*mart.FACT_KEY, F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"), *measures,
+                          F.col("old.value").alias("old_value"))
+
+
+def refresh_fact_changes(spark: SparkSession, data: str, root: str | None = None, cut: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Publishes the fact of the lake files landed before ``cut``, updates it with the others and returns the changes."""
+    root = root or fresh_location(spark, "warehouse")
+    files = read_table(spark, data, "lake_files")
+    before = F.col("landed_at") < vault.load_date_column(cut)
+    load_vault_tables(LakeLayers(files.filter(before), load_ts=_now()).pin(), root)
+    publish_mart(read_vault(spark, root), root)
+    return update_fact(spark, files.filter(~before), root)
 
 
 def read_mart(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -156,15 +198,3 @@ def sink_full_refresh(spark: SparkSession, data: str, root: str | None = None) -
     lay = LakeLayers(read_table(spark, data, "lake_files")).pin()
     version = tables.write_versioned(lay.fact, f"{root}/mart/fact_market")
     return spark.read.parquet(f"{root}/mart/fact_market/v={version}")
-
-
-def sink_forecast_export(spark: SparkSession, data: str, out: str | None = None, h: int = 14) -> DataFrame:
-    """Writes the linear forecasts of every target as CSV with a header and reads it back."""
-    out = out or fresh_location(spark, "forecast_export")
-    lay = LakeLayers(read_table(spark, data, "lake_files")).pin()
-    fcst = fc.linear_forecast(fc.training_set(lay.prices), h)
-    (fcst.select("series", F.date_format("date", "yyyy-MM-dd").alias("date"),
-                 F.format_string("%.10f", "forecast").alias("forecast"))
-     .write.mode("errorifexists").option("header", "true").csv(out))
-    back = spark.read.option("header", "true").schema("series string, date string, forecast string").csv(out)
-    return back.select("series", F.to_date("date").alias("date"), F.col("forecast").cast("double").alias("forecast"))

@@ -107,15 +107,3 @@ class LakeLayers:
     @cached_property
     def prices(self) -> DataFrame:
         return mart.prices(self.fact, self.dimensions["dim_date"])
-
-
-class MartLayers:
-    """Analysis input read from a published mart: the fact and its date dimension."""
-
-    def __init__(self, fact: DataFrame, dim_date: DataFrame):
-        self.fact = fact
-        self.dim_date = dim_date
-
-    @cached_property
-    def prices(self) -> DataFrame:
-        return mart.prices(self.fact, self.dim_date)

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pricevault.feeds import BRENT_EIA, BRENT_FEEDS, CURRENCIES, METALS
 from pricevault.functions import lenient_int
 from pricevault.operators import mart, records as rec
+from pricevault.operators.sketches import distinct_prices, price_sketches
 from pricevault.operators.versions import price_versions
 from pricevault.plans.layers import LakeLayers
+from pricevault.session import fresh_location
+from pricevault.sinks.tables import read_versioned, write_versioned
 from pricevault.sources.lake import record_fields
 from pricevault.sources.tables import read_table
 
@@ -52,6 +55,13 @@ def track_price_versions(spark, root):
     return price_versions(layers(spark, root).valid)
 
 
+def count_distinct_prices(spark, root, period="year"):
+    """About how many different prices each instrument had in a period, from stored monthly sketches."""
+    stored = fresh_location(spark, "price_sketches")
+    write_versioned(price_sketches(layers(spark, root).valid), stored)
+    return distinct_prices(read_versioned(spark, stored), period)
+
+
 def col_hash_keys(spark, root):
     return layers(spark, root).keyed.select("path", "pos", "entity_hkey", "date_hkey")
 
@@ -156,6 +166,11 @@ def win_forward_fill(spark, root):
     return mart.forward_fill(join_grid_observations(spark, root))
 
 
+def smooth_brent_gaps(spark, root):
+    """Each day's expected Brent price with its uncertainty, instead of the last price or a zero."""
+    return mart.smooth_gaps(join_grid_observations(spark, root))
+
+
 def join_known_dates(spark, root):
     v, obs = _brent_obs(spark, root)
     grid = mart.calendar_grid(mart.date_bounds(obs))
