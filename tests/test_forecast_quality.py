@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pricevault.operators import analytics as an
-from pricevault.operators.backtest import backtest
+from pricevault.operators.backtest import backtest, best_forecasts
 from pricevault.operators.factors import FACTORS, rate_factors
 from pricevault.operators.seasonal import seasonal_forecast
 
@@ -79,3 +79,17 @@ def test_volatility_is_the_deviation_of_recent_returns(spark):
     got = {(r.date - DAY).days: (r.n_returns, r.volatility) for r in an.price_volatility(prices).collect()}
     spread = lambda *r: pytest.approx(statistics.stdev(map(math.log, r)))
     assert got == {1: (1, None), 2: (2, spread(11 / 10, 9 / 11)), 40: (1, None), 41: (2, spread(12 / 9, 1))}
+
+
+def test_best_forecasts_take_the_model_that_erred_least(spark):
+    line, noise = np.arange(40) * 2.0 + 5, np.random.default_rng(3).normal(50, 9, 40)
+    train = series(spark, line, "line").unionByName(series(spark, noise, "noise")).unionByName(series(spark, [7, 8], "short"))
+    errors = {}
+    for r in backtest(train, 3).collect():
+        errors.setdefault((r.series, r.step), {})[r.model] = r.mae
+    got = {(r.series, r.step): r for r in best_forecasts(train, 3).collect()}
+    assert len(got) == 9 and {r.model for (s, _), r in got.items() if s == "line"} == {"linear"}
+    for key, found in errors.items():
+        assert got[key].expected_error == pytest.approx(min(found.values())) == pytest.approx(found[got[key].model])
+    assert [got["line", i].forecast for i in (1, 2, 3)] == [pytest.approx(85), pytest.approx(87), pytest.approx(89)]
+    assert (got["short", 2].model, got["short", 2].forecast, got["short", 2].expected_error) == ("last", 8, None)
