@@ -6,8 +6,9 @@ back to nothing it ends. Text in links and in the page's furniture (menus, forms
 comments and the like) has no length, so it cannot start or carry on a passage, and
 furniture is left out of one that runs around it.
 
-Where an article or main element bounds the text there is no passage to look for: all of it
-counts but the furniture, linked headlines, lists of links and short lines included.
+An article or main element only tells how far a passage found in it reaches: linked headlines, lists of
+links and short lines beside it in that element belong to it. If such an element with a passage holds more text than
+any passage outside, the passages outside are the site's.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ SURGE = 80
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
                    "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
 SPACES = frozenset("br td th option".split())
-RAW = frozenset("script style textarea title noscript template iframe svg math object select head".split())
+RAW = frozenset("script style textarea title noscript template iframe svg object select head".split())
 FURNITURE = frozenset("nav aside footer form menu button dialog fieldset".split())
 ARTICLE = frozenset(("article", "main"))
+# Elements of running text; whatever they are named, they are not furniture.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figure figcaption table tr td th li dt dd math a b i em strong code".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies copyright dialog disqus form login menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
@@ -47,22 +50,24 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("body", "html") or tag in ARTICLE:
         return False
+    if tag in PROSE:
+        return bool(_HIDDEN.search(attributes))
     words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
     return bool(words & FURNITURE_WORDS) or (not in_article and bool(words & HEAD_WORDS)) or bool(_HIDDEN.search(attributes))
 
 
-def text_lines(page: str) -> list[tuple[str, int, bool]]:
-    """The page's lines as ``(text, characters outside links, in an article)``; furniture is an empty line."""
-    lines: list[tuple[str, int, bool]] = []
+def text_lines(page: str) -> list[tuple[str, int, int]]:
+    """The page's lines as ``(text, characters outside links, number of the article around it or 0)``; furniture is an empty line."""
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    plain = article = links = depth = at = 0
+    plain = article = articles = links = depth = at = 0
     skipped = ""  # the open furniture element, and in depth how many of its name are open
 
     def close() -> None:
         nonlocal plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, plain, article > 0))
+            lines.append((text, plain, articles if article else 0))
         parts.clear()
         plain = 0
 
@@ -97,38 +102,51 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
             parts.append(" ")
         if not ends and _is_furniture(name, tag[3], article > 0):
             close()
-            lines.append(("", 0, article > 0))
+            lines.append(("", 0, articles if article else 0))
             if not tag[3].endswith("/"):
                 skipped, depth = name, 1
         elif name == "a":
             links = 0 if ends else 1
         elif name in ARTICLE:
+            articles += not article and not ends
             article = max(0, article + (-1 if ends else 1))
     close()
     return lines
 
 
-def main_text(page: str | None) -> str:
-    """The page's main text: its blocks in page order, joined by an empty line; empty if there is none."""
-    lines = text_lines(page or "")
-    article = [text for text, _, inside in lines if inside and text]
-    if article:
-        return "\n\n".join(article)
-    length = np.array([n for _, n, _ in lines], np.int64)
-    if not length.any():
-        return ""
+def passages(length: np.ndarray) -> list[tuple[int, int, int]]:
+    """``(first line, end, most characters in a window)`` of each run of lines between a surge and a dive."""
     sums = np.convolve(length, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # of each line and those after it
-    least, kept, at = min(SURGE, int(sums.max())), [], 0
-    while at < len(lines):
+    found, at = [], 0
+    while at < len(length):
         if not length[at]:
             at += 1
             continue
         dives = np.flatnonzero(sums[at:] == 0)
-        end = at + int(dives[0]) if len(dives) else len(lines)
-        if sums[at:end].max() >= least:
-            kept += [text for text, _, _ in lines[at:end] if text]
+        end = at + int(dives[0]) if len(dives) else len(length)
+        found.append((at, end, int(sums[at:end].max())))
         at = end
-    return "\n\n".join(kept)
+    return found
+
+
+def main_text(page: str | None) -> str:
+    """The page's main text: its blocks in page order, joined by an empty line; empty if there is none."""
+    lines = text_lines(page or "")
+    length = np.array([n for _, n, _ in lines], np.int64)
+    around = np.array([article for *_, article in lines], np.int64)
+    if not length.any():
+        return "\n\n".join(text for text, _, article in lines if text and article)
+    cuts = [0, *(np.flatnonzero(np.diff(around)) + 1), len(lines)]
+    found = [(lo + at, lo + end, most) for lo, hi in zip(cuts, cuts[1:]) for at, end, most in passages(length[lo:hi])]
+    least = min(SURGE, max(most for *_, most in found))
+    found = [(at, end) for at, end, most in found if most >= least]
+    # An article counts with all its text.
+    longest = max(found, key=lambda span: length[around == around[span[0]] if around[span[0]] else slice(*span)].sum())
+    kept = np.isin(around, [around[at] for at, _ in found if around[at]])
+    if not around[longest[0]]:
+        for at, end in found:
+            kept[at:end] = True
+    return "\n\n".join(text for (text, *_), keep in zip(lines, kept) if text and keep)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -34,6 +34,18 @@ def test_surge_and_dive_without_hints():
     assert main_text(PLAIN).split("\n\n") == ["Heading of it", LONG, "ok", LONG]
 
 
+def test_a_teaser_card_does_not_hide_the_story():
+    page = f"<div><h1>Headline</h1><p>{LONG}</p><p>{LONG}</p></div><article><a href=/x>Other story</a><p>Soon</p></article>"
+    assert main_text(page).split("\n\n") == ["Headline", LONG, LONG]
+
+
+@pytest.mark.parametrize("line", ['<h2 id="related-work">Kept</h2>', '<h2 id="search">Kept</h2>', '<p class="alert">Kept</p>', '<blockquote class="comment">Kept</blockquote>',
+                                  "<p><math><mi>Kept</mi></math></p>"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_named_headings_and_paragraphs_are_text(line, element):
+    assert main_text(f"<{element}><p>{LONG}</p>{line}<p>{LONG}</p></{element}>").split("\n\n") == [LONG, "Kept", LONG]
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p> \n</p>") == main_text("<nav>menu") == ""
     assert main_text("just text") == "just text"
