@@ -6,7 +6,7 @@ trees at once, a bit at a time, until the prefixes cover enough rows. Those cand
 ranked by their exact Euclidean distance.
 
 The rows are dealt into shards, each with a forest in one task, and every query visits every
-shard. In a shard of few rows all of them are candidates.
+shard. Distances are computed for candidates only.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ BITS = 32
 # Entries that the prefixes of all trees cover, as a share of the shard's rows; rows in several trees count again.
 EFFORT = 1.0
 SHARD_ROWS = 1 << 16
-# Rows up to which a shard needs no forest.
-WHOLE_SHARD = 512
+# Different rows that the prefixes cover at least, or all there are.
+LEAST_CANDIDATES = 512
 QUERY_BLOCK = 64
 SEED = 42
 
@@ -71,25 +71,18 @@ class Forest:
         return found & others
 
 
-def nearest_in_shard(forest: Forest | None, ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+def nearest_in_shard(forest: Forest, ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                      k: int, effort: float) -> Iterator[tuple[int, int, float]]:
-    """``(query id, row id, distance)`` of each query's ``k`` nearest candidates, ties to smaller ids.
-
-    Without a forest all rows are candidates.
-    """
-    among = ids[None, :] != query_ids[:, None]
-    if forest:
-        among = forest.candidates(queries, among, effort * len(rows), 4 * k)
-    squares = (rows ** 2).sum(axis=1)[None, :] - 2 * queries @ rows.T + (queries ** 2).sum(axis=1)[:, None]
-    squares[~among] = np.inf
-    for query_id, query, near in zip(query_ids, queries, squares):
-        last = np.partition(near, k - 1)[k - 1] if len(near) > k else np.inf
-        # The product's rounding must not decide between rows that are as near.
-        slack = 1e-9 * ((query ** 2).sum() + 1 + (abs(last) if np.isfinite(last) else 0))
-        close = np.flatnonzero(np.isfinite(near) & (near <= last + slack))
-        exact = np.sqrt(((rows[close] - query) ** 2).sum(axis=1))
-        for i in np.lexsort((ids[close], exact))[:k]:
-            yield int(query_id), int(ids[close[i]]), float(exact[i])
+    """``(query id, row id, distance)`` of each query's ``k`` nearest candidates, ties to smaller ids."""
+    among = forest.candidates(queries, ids[None, :] != query_ids[:, None], effort * len(rows), max(LEAST_CANDIDATES, 4 * k))
+    for query_id, query, chosen in zip(query_ids, queries, among):
+        near = np.flatnonzero(chosen)
+        exact = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
+        if len(near) > k:
+            close = np.flatnonzero(exact <= np.partition(exact, k - 1)[k - 1])
+            near, exact = near[close], exact[close]
+        for i in np.lexsort((ids[near], exact))[:k]:
+            yield int(query_id), int(ids[near[i]]), float(exact[i])
 
 
 def usable(vector: Column) -> Column:
@@ -141,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
                         every = np.column_stack((np.concatenate(ids).view(np.float64), np.concatenate(parts)))
                         keep = np.sort(np.unique(every.view(f"V{every.shape[1] * 8}").ravel(), return_index=True)[1])
                         data = np.concatenate(ids)[keep], np.concatenate(parts)[keep]
-                        forest = Forest(data[1]) if len(data[1]) > WHOLE_SHARD else None
+                        forest = Forest(data[1])
                     for i in range(0, hi - lo, QUERY_BLOCK):
                         cut = slice(i, i + QUERY_BLOCK)
                         out += nearest_in_shard(forest, *data, own_ids[cut], own[cut], k, effort)
