@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # Pre-token counts that a task remembers before it starts anew.
 REMEMBERED = 1 << 18
@@ -32,6 +33,11 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def _normal(text: str) -> str:
+    """NFC in lower case, letter by letter: a capital sigma has one lower case, also at a word's end."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 class WordBPE:
     """Counts the tokens of texts under the vocabulary file of a word-level BPE with word ends.
 
@@ -54,6 +60,10 @@ class WordBPE:
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]))
         self.known: dict[str, int] = {}
+        self.library = Tokenizer.from_file(path)
+        # Characters beyond the common alphabets, by whether both Unicode tables agree on them.
+        self.unusual = regex.compile("[^\\x00-\\u02AF\\u0370-\\u052F\\u2010-\\u205E\\u3040-\\u30FF\\u4E00-\\u9FA5\\uAC00-\\uD7A3]").findall
+        self.agreed: dict[str, bool] = {}
 
     def merge(self, words: list[str]) -> np.ndarray:
         """How many symbols of each word survive all merges."""
@@ -86,15 +96,29 @@ class WordBPE:
             symbol, word = symbol[keep], word[keep]
         return count
 
+    def _agrees(self, char: str) -> bool:
+        """Whether Python's Unicode tables treat a character as those of the vocabulary's own library do."""
+        if char not in self.agreed:
+            own, probe = _normal(char), f"a{char}1{char}!{char} b"
+            theirs = [probe[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(probe)]
+            self.agreed[char] = (own == self.library.normalizer.normalize_str(char) and theirs == self.split(probe)
+                                 and unicodedata.category(char) != "Cn")
+        return self.agreed[char]
+
+    def words(self, text: str) -> list[str]:
+        """The normalized pre-tokens of a text; the library splits those with characters that are newer than Python's tables."""
+        if all(map(self._agrees, set(self.unusual(text)))):
+            return self.split(_normal(text))
+        text = self.library.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
     def counts(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
         special, split_texts = [], []
         for text in texts:
             parts = self.special.split(text) if "<|" in text else [text]
             special.append(len(parts) - 1)
-            # Lower case letter by letter: a capital sigma has one lower case, also at a word's end.
-            parts = [unicodedata.normalize("NFC", p).replace("Σ", "σ").lower() for p in parts]
-            split_texts.append([w for p in parts for w in self.split(p)] if len(parts) > 1 else self.split(parts[0]))
+            split_texts.append([w for p in parts for w in self.words(p)] if len(parts) > 1 else self.words(parts[0]))
         new = list(set().union(*split_texts).difference(self.known)) if split_texts else []
         if new:
             if len(self.known) > REMEMBERED:
