@@ -16,11 +16,11 @@ def shuffle_ranges(rows: DataFrame) -> int:
 def sampled_bounds(rows: DataFrame, key: str, ranges: int) -> list:
     """``ranges - 1`` sorted keys of ``rows``, each the lower end of a range; none for no rows.
 
-    They come from the about ``ranges * SAMPLES_PER_RANGE`` rows with the lowest hashes, which
-    is all that reaches the driver. A frequent key can be several bounds, so that its rows can
-    be dealt over several ranges.
+    They come from about ``ranges * SAMPLES_PER_RANGE`` rows drawn one by one, and never from more than twice as
+    many, which is all that reaches the driver. A frequent key can be several bounds, so that its
+    rows can be dealt over several ranges.
     """
-    step = max(1, rows.count() // (ranges * SAMPLES_PER_RANGE))
-    hashed = F.pmod(F.xxhash64(*rows.columns), F.lit(step)) == 0
-    sample = sorted(r[0] for r in rows.filter(hashed).select(key).collect())
+    wanted = ranges * SAMPLES_PER_RANGE
+    drawn = rows.filter(F.rand(42) <= wanted / max(wanted, rows.count())).select(key).limit(2 * wanted)
+    sample = sorted(r[0] for r in drawn.collect())
     return [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
