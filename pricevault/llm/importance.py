@@ -27,6 +27,8 @@ COMMON = 30
 SEED = 42
 # Bytes of text hashed at once, but for a longer text.
 CHUNK_BYTES = 1 << 20
+# Buckets whose counts leave a task at once.
+SENT = 1 << 16
 
 _SPACE, _WORD, _MARK = 0, 1, 2
 _KIND = np.array([_SPACE if b <= 32 else _WORD if chr(b).isalnum() or b >= 128 else _MARK for b in range(256)], np.uint8)
@@ -100,18 +102,21 @@ def log_ratios(docs: DataFrame, labels: DataFrame, target: Column | str = "quali
     rows = rows.join(F.broadcast(chosen), "id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        raw, good = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
         for batch in batches:
             for sums, texts in ((raw, batch.column(0)), (good, batch.column(0).filter(batch.column(1)))):
                 for data, offsets in _chunks(texts):
-                    sums += np.bincount(ngram_buckets(data, offsets)[0], minlength=BUCKETS)
-        seen = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, raw[seen], good[seen])], ["bucket", "raw", "good"])
-
-    sums = rows.mapInArrow(count, "bucket long, raw long, good long").groupBy("bucket").agg(
+                    found = np.sort(ngram_buckets(data, offsets)[0])
+                    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+                    sums[found[first]] += np.diff(np.append(first, len(found))).astype(np.int32)
+        for at in range(0, BUCKETS, SENT):
+            seen = np.flatnonzero(raw[at:at + SENT]).astype(np.int32) + np.int32(at)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, raw[seen], good[seen])], ["bucket", "raw", "good"])
+
+    sums = rows.mapInArrow(count, "bucket int, raw int, good int").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("good").alias("good")).toArrow()
     bucket, raw, good = (np.asarray(c) for c in sums.columns)
-    ratios = np.zeros(BUCKETS)
+    ratios = np.zeros(BUCKETS, np.float32)
     if not good.sum():
         return ratios
     # The usual ratio is that of text which target and corpus share, and weighs nothing. Common
@@ -133,7 +138,7 @@ def log_weight(ratios: np.ndarray, text: Column) -> Column:
         out = [np.zeros(0)]
         for data, offsets in _chunks(texts):
             buckets, first = ngram_buckets(data, offsets)
-            out.append(np.diff(np.concatenate(([0.0], np.cumsum(ratios[buckets])))[first]))
+            out.append(np.diff(np.concatenate(([0.0], np.cumsum(ratios[buckets], dtype=np.float64)))[first]))
         return pa.array(np.concatenate(out))
 
     return weigh(text.cast("string"))
