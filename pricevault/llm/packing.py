@@ -7,7 +7,10 @@ one that doesn't, whose rest goes back to its own tier. So every window is full,
 are cut only to close a gap. Windows of one length form step groups of ``STEP_TOKENS`` tokens,
 so that all steps cost the same and no step mixes lengths.
 
-Each task packs the documents it reads, in rounds over a bounded buffer; nothing is shuffled.
+Each task packs the documents it reads, in rounds over a bounded buffer; nothing is shuffled. The
+packed pieces are written once. Then the tasks' window counts are known, and the windows of a length
+are numbered through all tasks: a step takes up where the task before left off, so that only the last
+step of each length can be short.
 """
 
 from __future__ import annotations
@@ -22,9 +25,12 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricevault.llm.joins import join_sized
+from pricevault.session import fresh_location
+
 TIERS = (256, 512, 1024, 2048)
 END_ID = 1
 STEP_TOKENS = 32 * TIERS[-1]
@@ -32,6 +38,8 @@ STEP_TOKENS = 32 * TIERS[-1]
 BUFFER_TOKENS = 1 << 20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# Bits of a sequence id that number the windows of one task; the bits above are the task's.
+WINDOW_BITS = 36
 
 
 @cache
@@ -110,7 +118,22 @@ class Packer:
 
 
 PACKED_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
-                 "window int, step_id long")
+                 "window int, nth long")
+
+
+def number_steps(pieces: DataFrame) -> DataFrame:
+    """Replace ``nth``, a window's place among its task's windows of that length, by ``step_id``.
+
+    Every step holds ``STEP_TOKENS`` tokens in windows of one length, but for the last of each length.
+    """
+    task = F.shiftright("sequence_id", WINDOW_BITS)
+    pieces = pieces.withColumn("share", F.shiftleft(task, 12) + F.col("window"))
+    earlier = Window.partitionBy("window").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+    shares = pieces.groupBy("share", "window").agg((F.max("nth") + 1).alias("windows"))
+    before = shares.select("share", F.coalesce(F.sum("windows").over(earlier), F.lit(0)).alias("before")).checkpoint()
+    tokens = (F.col("before") + F.col("nth")) * F.col("window")
+    step = F.shiftleft(F.floor(tokens / STEP_TOKENS), 12) + F.col("window")
+    return join_sized(pieces, before, "share").withColumn("step_id", step).drop("share", "before", "nth")
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -118,25 +141,25 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
     """The pieces of all documents, each with its place in a window.
 
     ``ids`` holds little-endian unsigned 32-bit token ids, ``window`` the length of the piece's
-    sequence and ``step_id`` its step group. An empty or NULL text is its end id alone. Rows
+    sequence and ``step_id`` its step group. The pieces are written to the session's work folder. An empty or NULL text is its end id alone. Rows
     that repeat an id are packed as documents of their own. No rows give no pieces.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_bpe(ranks_path).encode_to_numpy
-        packer, first, full = Packer(tiers), TaskContext.get().partitionId() << 36, Counter()
+        packer, first, full = Packer(tiers), TaskContext.get().partitionId() << WINDOW_BITS, Counter()
 
         def packed() -> pa.RecordBatch:
             doc, start, ids, total, window, offset, length = zip(*packer.pieces) if packer.pieces else [()] * 7
             packer.pieces = []
             sizes = dict(zip(window, length))
-            groups = {}
+            nth = {}
             for w in sorted(sizes):
-                groups[w] = first + (full[sizes[w]] * sizes[w] // STEP_TOKENS << 12) + sizes[w]
+                nth[w] = full[sizes[w]]
                 full[sizes[w]] += 1
             columns = [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(map(len, ids), pa.int64()),
                        pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()), pa.array(total, pa.int64()),
                        pa.array([first + w for w in window], pa.int64()), pa.array(offset, pa.int64()),
-                       pa.array(length, pa.int32()), pa.array([groups[w] for w in window], pa.int64())]
+                       pa.array(length, pa.int32()), pa.array([nth[w] for w in window], pa.int64())]
             return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in PACKED_SCHEMA.split(", ")])
 
         for batch in batches:
@@ -150,5 +173,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
         packer.finish()
         yield packed()
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
-                       ).mapInArrow(run, PACKED_SCHEMA)
+    written = fresh_location(docs.sparkSession, "packed")
+    docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
+                ).mapInArrow(run, PACKED_SCHEMA).write.parquet(written)
+    return number_steps(docs.sparkSession.read.parquet(written))

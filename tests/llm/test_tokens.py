@@ -4,9 +4,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricevault.llm.packing import Packer, pack_documents
+from pricevault.llm.packing import STEP_TOKENS, Packer, pack_documents
 from pricevault.llm.token_counts import count_tokens, word_bpe
 
 ODD = ["", " ", "\n\n", "a", "aaaaaaa aaa", "It's we'll I'M 12 345,6!!", "ÀÉÎ é é ΣΑΣ ΟΔΟΣ İstanbul ǅ ß ẞ", "漢字かな交じり文。", "a<|endoftext|>b <|startoftext|><|ENDOFTEXT|>",
@@ -71,6 +72,15 @@ def test_packing_is_an_exact_round_trip(spark, folder):
     assert pack_documents(docs.limit(0), os.path.join(folder, "byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_steps_are_balanced_across_tasks(spark, folder):
+    docs = spark.createDataFrame(list(enumerate(random_texts(700))), "doc_id long, text string").repartition(24)
+    pieces = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    steps = pieces.groupBy("step_id", "window").agg(F.sum("length").alias("tokens")).collect()
+    assert len({s.step_id for s in steps}) == len(steps)
+    short = [s for s in steps if s.tokens != STEP_TOKENS]
+    assert len(steps) > 2 * len(short) and len({s.window for s in short}) == len(short) and all(s.tokens < STEP_TOKENS for s in short)
+
+
 def test_gaps_are_filled_with_whole_documents_first():
     packer = Packer()
     sizes = [1500, 500, 48, 300] + [2000] * 3
