@@ -113,7 +113,9 @@ def log_ratios(docs: DataFrame, labels: DataFrame, target: Column | str = "quali
             seen = np.flatnonzero(raw[at:at + SENT]).astype(np.int32) + np.int32(at)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, raw[seen], good[seen])], ["bucket", "raw", "good"])
 
-    sums = rows.mapInArrow(count, "bucket int, raw int, good int").groupBy("bucket").agg(
+    # A task names each bucket once. Dealt out by bucket first, its rows are not hashed into a
+    # map of millions of sums that could merge nothing.
+    sums = rows.mapInArrow(count, "bucket int, raw int, good int").repartition("bucket").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("good").alias("good")).toArrow()
     bucket, raw, good = (np.asarray(c) for c in sums.columns)
     ratios = np.zeros(BUCKETS, np.float32)
