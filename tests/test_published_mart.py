@@ -122,6 +122,8 @@ def test_backfill_writes_once(spark, small, out_dir):
     first = last - dt.timedelta(days=40)
     written = fq.backfill_lake(spark, small, f"{out_dir}/lake", first=first, last=last)
     assert written.count() == fq.join_missing_days(spark, small, first, last).count() > 0
+    landed = [files for at, _, files in os.walk(f"{out_dir.removeprefix('file:')}/lake") if "/name=" in at]
+    assert landed == [["part-0.txt"]] * written.count()  # no file beside the document itself
     bound = {(r.site, r.feed, r.target): (r.actual, r.n_records) for r in written.collect()}
     every = {(r.site, r.feed, r.target): (r.actual, r.n_records) for r in fq.join_asof_lookback(spark, small).collect()}
     assert all(every[k] == v for k, v in bound.items() if k in every)
