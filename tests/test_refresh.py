@@ -1,6 +1,7 @@
 """The whole refresh job and the collectors' health, on the small tables."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ def test_a_second_refresh_changes_nothing(spark, small, out_dir):
     rows = lambda: sorted(map(str, jobs.refresh_market(spark, small, f"{out_dir}/w", **days).collect()))
     first, landed = rows(), read_documents(spark, f"{out_dir}/w/lake").count()
     assert landed > 0
+    files = [names for at, _, names in os.walk(f"{out_dir.removeprefix('file:')}/w/lake") if "/name=" in at]
+    assert files == [["part-0.txt"]] * landed  # no file beside the document itself
     assert rows() == first
     assert read_documents(spark, f"{out_dir}/w/lake").count() == landed
     refreshed = jobs.read_mart(spark, f"{out_dir}/w")["fact_market"]
