@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from pricevault.operators import records
 from pricevault.plans import jobs
 from pricevault.plans.layers import LakeLayers
 
@@ -104,3 +105,13 @@ def test_integrity_counts_seeded_violations(spark):
     assert got[("hub_currency", "duplicate_key")] == 1
     assert got[("sat_currency_rate", "orphan_currency_hkey")] == 1
     assert sum(got.values()) == 2
+
+
+def test_records_are_compared_by_day_first(spark):
+    files = spark.createDataFrame([], "path string, landed_at timestamp, body string")
+    first = records.first_records(LakeLayers(files).checked, ("path", "pos"))
+    plan = first._jdf.queryExecution().analyzed()
+    while plan.nodeName() != "Aggregate":
+        plan = plan.children().head()
+    # The aggregate sorts by its keys in order: days are numbers, and each feed's name is in many rows.
+    assert plan.groupingExpressions().head().dataType().typeName() == "date"
